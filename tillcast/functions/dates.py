@@ -12,16 +12,22 @@ ORDER_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):([0
 
 
 def parse_order_date(c: Column) -> Column:
-    """Strict order-date parse to TIMESTAMP_NTZ; any other text (or an impossible date) is null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ORDER_DATE_PATTERN, i).try_cast("int")
-
-    def time_part(i: int) -> Column:
-        return F.coalesce(part(i), F.lit(0))
-
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), time_part(5), time_part(6),
-                                  time_part(7))
-    return F.when(c.rlike(ORDER_DATE_PATTERN) & (part(1) > 0), ts)
+    """Strict order-date parse to TIMESTAMP_NTZ; any other text (or an impossible date) is null.
+
+    One regular-expression test fixes the layout; the fields are then read at
+    fixed offsets and ``try_make_timestamp_ntz`` rejects impossible calendar
+    dates (a 30th of February, month 00), without any time-zone conversion.
+    """
+    def field(start: int, length: int) -> Column:
+        return F.substring(c, start, length).try_cast("int")
+
+    has_time = F.length(c) > 10
+    ts = F.try_make_timestamp_ntz(
+        field(1, 4), field(6, 2), field(9, 2),
+        F.when(has_time, field(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, field(15, 2)).otherwise(F.lit(0)),
+        F.when(has_time, field(18, 2)).otherwise(F.lit(0)))
+    return F.when(c.rlike(ORDER_DATE_PATTERN) & (field(1, 4) > 0), ts)
 
 
 def month_end(ts: Column) -> Column:
