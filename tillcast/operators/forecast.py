@@ -40,11 +40,11 @@ def _sample_std(arr: Column, field: str) -> Column:
 
 
 def _value_at(arr: Column, month: Column, field: str) -> Column:
-    return F.element_at(F.filter(arr, lambda x: x["month_end"] == month), 1)[field]
+    return F.try_element_at(F.filter(arr, lambda x: x["month_end"] == month), F.lit(1))[field]
 
 
 def next_month_end(history: Column) -> Column:
-    return F.last_day(F.add_months(F.element_at(history, -1)["month_end"], 1))
+    return F.last_day(F.add_months(F.try_element_at(history, F.lit(-1))["month_end"], 1))
 
 
 def forecast_row(history: Column, business: Column | None = None) -> Column:
@@ -67,7 +67,7 @@ def forecast_row(history: Column, business: Column | None = None) -> Column:
     }
     for k in REVENUE_LAGS:
         at = _value_at(history, F.last_day(F.add_months(n, -k)), "revenue")
-        kth_last = F.when(size >= k, F.element_at(history, -k)["revenue"])
+        kth_last = F.when(size >= k, F.try_element_at(history, F.lit(-k))["revenue"])
         fields[f"revenue_lag_{k}"] = F.coalesce(at, kth_last, mean_all).cast("double")
     fields["rolling_mean_3"] = _mean(_last(history, 3), "revenue")
     fields["rolling_mean_6"] = _mean(_last(history, 6), "revenue")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Session option naming the folder where jobs write their output tables and models.
-OUTPUT_DIR_OPTION = "tillcast.output.dir"
+OUTPUT_DIR_OPTION = "spark.tillcast.output.dir"
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
