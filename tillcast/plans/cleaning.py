@@ -15,6 +15,7 @@ from tillcast.functions.numbers import parse_amount
 from tillcast.functions.text import before_first_comma
 from tillcast.operators.dedup import keep_first
 from tillcast.sources.exports import Exports
+from tillcast.session import fresh_output_path, output_path
 from tillcast.sources.headers import prepare
 
 # Order statuses that are not sales: dropped by the order cleaner (exact text).
@@ -171,22 +172,34 @@ def clean_customers(raw_contacts: DataFrame) -> DataFrame:
     return keep_first(df, ["company_name"], ["display_name", "country"]).select(*CUSTOMER_COLUMNS)
 
 
-def latest_orders(raw_orders: DataFrame) -> DataFrame:
-    """Current state of every order: the latest export per order_reference wins.
+def pick_latest(prepared: DataFrame) -> DataFrame:
+    """Per order_reference the latest export (prepared rows, raw texts kept).
 
     Ties on last_updated_on go to the smallest (order_date text, total text,
-    customer, status), nulls first. No status filter and no date or total
-    filter: a later cancellation replaces the sales order; bad values stay null.
+    customer, status), nulls first.
     """
-    df = prepare_orders(raw_orders, check_empty=False).filter(F.col("order_reference").isNotNull())
-    kept = keep_first(df, ["order_reference"],
+    return keep_first(prepared, ["order_reference"],
                       [-epoch_micros(F.col("last_updated_on")), "order_date_text", "total",
                        "customer", "status", "untaxed_amount"])
-    return (kept.withColumn("total", parse_amount(F.col("total")))
+
+
+def convert_latest(picked: DataFrame) -> DataFrame:
+    """Typed current-state rows: amounts parsed (null stays null), company names."""
+    return (picked.withColumn("total", parse_amount(F.col("total")))
             .withColumn("customer", before_first_comma(F.col("customer")))
             .select(*ORDER_COLUMNS))
 
 
+def latest_orders(raw_orders: DataFrame) -> DataFrame:
+    """Current state of every order: the latest export per order_reference wins.
+
+    No status filter and no date or total filter: a later cancellation
+    replaces the sales order; bad dates and totals stay null.
+    """
+    df = prepare_orders(raw_orders, check_empty=False).filter(F.col("order_reference").isNotNull())
+    return convert_latest(pick_latest(df))
+
+
 # ---------------------------------------------------------------- query entry points
 
 def clean_orders_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,3 +223,48 @@ def clean_products_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean_customers(Exports(spark, folder).contacts)
+
+
+CLEAN_TABLES = ("orders", "order_lines", "customers", "products")
+
+
+def clean_all(exports: Exports, target: str) -> DataFrame:
+    """Validate all five exports, then write the four cleaned tables below ``target``.
+
+    Every required-column and non-empty check runs before anything is written,
+    so a bad export leaves the previous tables untouched. The lines are checked
+    against the orders as written, so the order plan runs once. Returns
+    (table_name, row_count) per written table; a rerun overwrites them.
+    """
+    spark = exports.spark
+    raw = {name: exports.read(name, with_position=name in ("product_export", "product_templates"))
+           for name in ("order_headers", "order_rows", "contacts", "product_export",
+                        "product_templates")}
+    for name, df in raw.items():
+        prepare(df, name)
+    counts = []
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{target.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        counts.append((name, written.count()))
+        return written
+
+    orders = write("orders", clean_orders(raw["order_headers"]))
+    write("order_lines", clean_order_lines_multi(raw["order_rows"], orders))
+    write("customers", clean_customers(raw["contacts"]))
+    write("products", clean_products(raw["product_export"], raw["product_templates"]))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def clean_all_job(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_all(Exports(spark, folder), output_path(spark, "tables"))
+
+
+def orders_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tillcast.streaming.upsert import CurrentOrders
+
+    table = CurrentOrders(spark, fresh_output_path(spark, "state", "orders_current"))
+    table.merge(Exports(spark, folder).order_headers, batch=0)
+    return table.current()

@@ -11,10 +11,19 @@ from __future__ import annotations
 from importlib import resources
 
 _USES = "-- uses:"
+_PACKAGES = ("tillcast.plans", "tillcast.streaming")
+
+
+def _locate(name: str):
+    for package in _PACKAGES:
+        candidate = resources.files(package).joinpath(f"{name}.sql")
+        if candidate.is_file():
+            return candidate
+    raise FileNotFoundError(f"no reference SQL named {name!r}")
 
 
 def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return _locate(name).read_text()
 
 
 def _uses(text: str) -> list[str]:
@@ -47,5 +56,5 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for package in _PACKAGES
+                  for p in resources.files(package).iterdir() if p.name.endswith(".sql"))

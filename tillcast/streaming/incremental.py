@@ -1,0 +1,74 @@
+"""Customer measures kept current batch by batch, without recomputing everything.
+
+A batch of order rows and line rows is merged into the order and line
+winners; only customers touched by the batch (customers of changed orders
+and of orders whose lines changed, before and after the change) get their
+measures recomputed from the winners. Recency depends on the latest order
+date overall, so it is derived when the table is read, from each customer's
+stored last order date.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.functions.dates import whole_days
+from tillcast.functions.text import before_first_comma
+from tillcast.plans.base import SalesData
+from tillcast.plans.cleaning import finish_orders
+from tillcast.plans.customers import MEASURES, customer_features
+from tillcast.streaming.merge import line_candidates, merge_lines, merge_orders, order_candidates
+from tillcast.streaming.versions import VersionedTables
+
+
+class CustomerFeatureState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.tables = VersionedTables(spark, root)
+
+    def apply(self, raw_orders: DataFrame, raw_lines: DataFrame, batch: int) -> None:
+        """Merge one batch; a batch already committed changes nothing."""
+        if self.tables.is_committed(batch):
+            return
+        version = self.tables.next_version()
+        prev = self.tables.latest()
+        orders_all, orders_old, orders_new = merge_orders(self.tables.read("order_winners", prev),
+                                                          order_candidates(raw_orders))
+        lines_all, lines_old, lines_new = merge_lines(self.tables.read("line_winners", prev),
+                                                      line_candidates(raw_lines))
+        orders_all = self.tables.write("order_winners", version, orders_all)
+        lines_all = self.tables.write("line_winners", version, lines_all)
+
+        clean = finish_orders(orders_all)
+        usable_lines = (lines_all.na.drop(subset=["quantity", "order_reference", "product", "subtotal"])
+                        .join(clean.select("order_reference"), "order_reference", "left_semi"))
+        changed_refs = (orders_old.select("order_reference").unionByName(orders_new.select("order_reference"))
+                        .unionByName(lines_old.select("order_reference"))
+                        .unionByName(lines_new.select("order_reference")).distinct())
+        touched = (orders_old.select(before_first_comma(F.col("customer")).alias("customer"))
+                   .unionByName(orders_new.select(before_first_comma(F.col("customer")).alias("customer")))
+                   .unionByName(orders_all.join(changed_refs, "order_reference", "left_semi")
+                                .select(before_first_comma(F.col("customer")).alias("customer")))
+                   .filter(F.col("customer").isNotNull()).distinct())
+        orders_t = clean.join(touched, "customer", "left_semi")
+        lines_t = usable_lines.join(orders_t.select("order_reference"), "order_reference", "left_semi")
+        redone = (customer_features(SalesData(orders=orders_t, lines=lines_t)).drop("recency")
+                  .join(orders_t.groupBy("customer").agg(F.max("order_date").alias("last_order_date")),
+                        "customer"))
+        previous = self.tables.read("measures", prev)
+        measures = redone if previous is None else (
+            previous.join(touched, "customer", "left_anti").unionByName(redone))
+        self.tables.write("measures", version, measures)
+        self.tables.write("snapshot", version, clean.agg(F.max("order_date").alias("snapshot")))
+        self.tables.commit(version, batch)
+
+    def features(self) -> DataFrame:
+        latest = self.tables.latest()
+        if latest is None:
+            raise FileNotFoundError("no batch has been merged yet")
+        measures = self.tables.read("measures", latest)
+        snapshot = self.tables.read("snapshot", latest)
+        out = measures.crossJoin(F.broadcast(snapshot)).withColumn(
+            "recency", whole_days(F.col("last_order_date"), F.col("snapshot")))
+        return out.select("customer", *MEASURES)

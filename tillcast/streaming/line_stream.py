@@ -1,0 +1,62 @@
+"""The line export as a stream: the product x category x month demand table kept current.
+
+Each micro-batch merges its lines into the line winners (one row per order
+and line id) and rebuilds the demand table from the winners joined to the
+current cleaned orders. Lines whose order is not (yet) known wait in the
+winners and are counted as soon as a later batch finds their order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.plans.base import SalesData
+from tillcast.plans.products import product_monthly
+from tillcast.sources.exports import ORDER_ROWS
+from tillcast.streaming.merge import line_candidates, merge_lines
+from tillcast.streaming.order_stream import run_stream
+from tillcast.streaming.versions import VersionedTables
+
+
+class LineStreamState:
+    def __init__(self, spark: SparkSession, root: str, orders):
+        """``orders``: a callable returning the current cleaned orders (a table or a stream's state)."""
+        self.spark = spark
+        self.tables = VersionedTables(spark, root)
+        self.orders = orders
+
+    def apply(self, raw_batch: DataFrame, batch: int) -> None:
+        if self.tables.is_committed(batch):
+            return
+        version = self.tables.next_version()
+        prev = self.tables.latest()
+        candidates = line_candidates(raw_batch)
+        winners, _, _ = merge_lines(self.tables.read("winners", prev), candidates)
+        winners = self.tables.write("winners", version, winners)
+        self.tables.write("product_monthly", version, self._demand(winners))
+        self.tables.commit(version, batch)
+
+    def _demand(self, winners: DataFrame) -> DataFrame:
+        orders = self.orders()
+        usable = (winners.na.drop(subset=["quantity", "order_reference", "product", "subtotal"])
+                  .join(orders.select("order_reference"), "order_reference", "left_semi"))
+        return product_monthly(SalesData(orders=orders, lines=usable))
+
+    def product_monthly(self, refresh: bool = True) -> DataFrame:
+        """The demand table; ``refresh`` re-joins the winners with the orders known now,
+        so orders that arrived after the last line batch count too."""
+        latest = self.tables.latest()
+        if latest is None:
+            raise FileNotFoundError("the line stream has not committed any batch yet")
+        if refresh:
+            return self._demand(self.tables.read("winners", latest))
+        return self.tables.read("product_monthly", latest)
+
+
+def stream_lines(spark: SparkSession, source: str, root: str, orders, **options) -> LineStreamState:
+    state = LineStreamState(spark, f"{root}/state", orders)
+    run_stream(spark, source, state.apply, f"{root}/checkpoint", ORDER_ROWS, **options)
+    return state
+
+

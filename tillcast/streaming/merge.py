@@ -1,0 +1,55 @@
+"""Merging a batch of raw exports into the current winners of each key.
+
+Order winners: per order_reference the earliest export (the order cleaner's
+rule), before its status filter, so a later-arriving but earlier-exported row
+still replaces the kept one. Line winners: per (order_reference, order_lines)
+the line cleaner's smallest row. Only keys touched by the batch are re-decided;
+untouched winners are carried over unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.operators.dedup import keep_first
+from tillcast.plans.cleaning import keep_earliest_export, prepare_lines, prepare_orders
+
+ORDER_STATE_COLUMNS = ("order_reference", "order_date", "customer", "total", "untaxed_amount",
+                       "status", "last_updated_on", "order_date_text")
+LINE_ORDER = ("quantity", "subtotal", "product", "product_name", "product_category",
+              "delivery_quantity", "unit_price", "discount")
+
+
+def order_candidates(raw_batch: DataFrame) -> DataFrame:
+    df = prepare_orders(raw_batch, check_empty=False)
+    return df.filter(F.col("order_date").isNotNull() & F.col("order_reference").isNotNull()
+                     & F.col("total").isNotNull()).select(*ORDER_STATE_COLUMNS)
+
+
+def line_candidates(raw_batch: DataFrame) -> DataFrame:
+    return prepare_lines(raw_batch, check_empty=False).filter(F.col("order_reference").isNotNull())
+
+
+def merge_orders(previous: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(all winners, old winners of touched keys, new winners of touched keys)."""
+    touched = batch.select("order_reference").distinct()
+    if previous is None:
+        new = keep_earliest_export(batch)
+        return new, new.limit(0), new
+    old = previous.join(touched, "order_reference", "left_semi")
+    new = keep_earliest_export(old.unionByName(batch))
+    kept = previous.join(touched, "order_reference", "left_anti")
+    return kept.unionByName(new), old, new
+
+
+def merge_lines(previous: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    keys = ["order_reference", "order_lines"]
+    touched = batch.select(*keys).distinct()
+    if previous is None:
+        new = keep_first(batch, keys, list(LINE_ORDER))
+        return new, new.limit(0), new
+    old = previous.join(touched, keys, "left_semi")
+    new = keep_first(old.unionByName(batch), keys, list(LINE_ORDER))
+    kept = previous.join(touched, keys, "left_anti")
+    return kept.unionByName(new), old, new

@@ -1,0 +1,97 @@
+"""The order export as a stream: deduplicated orders and monthly revenue kept current.
+
+Each micro-batch (``foreachBatch``) merges its rows into the order winners and
+turns the change of the touched winners into revenue deltas per month: the
+old winners' contributions are subtracted and the new ones added, in decimal
+arithmetic so that retractions cancel exactly. Months hold a revenue and an
+order count; months whose count falls to 0 are not reported.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.plans.cleaning import finish_orders
+from tillcast.sources.exports import ORDER_HEADERS, RAW_SCHEMAS
+from tillcast.streaming.merge import merge_orders, order_candidates
+from tillcast.streaming.versions import VersionedTables
+
+MONEY = "decimal(38,6)"
+
+
+def _monthly_contribution(winners: DataFrame, sign: int) -> DataFrame:
+    clean = finish_orders(winners)
+    return clean.groupBy(F.last_day("order_date").alias("month_end")).agg(
+        (F.sum(F.col("total").cast(MONEY)) * sign).alias("revenue"),
+        (F.count(F.lit(1)) * sign).alias("orders"))
+
+
+class OrderStreamState:
+    """Versioned state of the order stream: winners and monthly revenue."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.tables = VersionedTables(spark, root)
+
+    def apply(self, raw_batch: DataFrame, batch: int) -> None:
+        if self.tables.is_committed(batch):
+            return
+        version = self.tables.next_version()
+        prev = self.tables.latest()
+        candidates = order_candidates(raw_batch).persist()
+        winners, old, new = merge_orders(self.tables.read("winners", prev), candidates)
+        new = new.persist()
+        written = self.tables.write("winners", version, winners)
+        delta = _monthly_contribution(new, 1).unionByName(_monthly_contribution(old, -1))
+        previous_months = self.tables.read("revenue", prev)
+        if previous_months is not None:
+            delta = delta.unionByName(previous_months)
+        months = delta.groupBy("month_end").agg(F.sum("revenue").cast(MONEY).alias("revenue"),
+                                                F.sum("orders").alias("orders"))
+        self.tables.write("revenue", version, months)
+        self.tables.commit(version, batch)
+        new.unpersist()
+        candidates.unpersist()
+        del written
+
+    def clean_orders(self) -> DataFrame:
+        latest = self.tables.latest()
+        if latest is None:
+            raise FileNotFoundError("the order stream has not committed any batch yet")
+        return finish_orders(self.tables.read("winners", latest))
+
+    def revenue_monthly(self) -> DataFrame:
+        latest = self.tables.latest()
+        if latest is None:
+            raise FileNotFoundError("the order stream has not committed any batch yet")
+        return (self.tables.read("revenue", latest).filter(F.col("orders") > 0)
+                .select("month_end", F.col("revenue").cast("double").alias("revenue")))
+
+
+def run_stream(spark: SparkSession, source: str, apply, checkpoint: str, table: str,
+               fmt: str = "parquet", max_files_per_trigger: int | None = None) -> None:
+    """Process every file that has arrived in ``source`` (``availableNow``) and stop.
+
+    The checkpoint records which files were processed; a restarted run resumes
+    after the last committed micro-batch.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).format(fmt)
+    if not source.endswith("/") and source.rsplit("/", 1)[-1].endswith(f".{fmt}"):
+        # a single export file: watch it through a glob, rooted at its folder
+        folder = source.rsplit("/", 1)[0]
+        reader = reader.option("basePath", folder)
+        source = source + "*"
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    query = (reader.load(source).writeStream
+             .foreachBatch(lambda df, batch_id: apply(df, batch_id))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def stream_orders(spark: SparkSession, source: str, root: str, **options) -> OrderStreamState:
+    state = OrderStreamState(spark, f"{root}/state")
+    run_stream(spark, source, state.apply, f"{root}/checkpoint", ORDER_HEADERS, **options)
+    return state

@@ -1,0 +1,47 @@
+"""Current-state order table: successive exports merged so the latest version wins.
+
+Each merge re-decides only the order references present in the batch (their
+previous state plus the new rows) and carries every other row over, writing a
+new committed version. The rule is a per-key maximum, so merging the same
+batch again, or batches in another order, gives the same state; an older row
+never replaces a newer one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.plans.cleaning import convert_latest, pick_latest, prepare_orders
+from tillcast.streaming.versions import VersionedTables
+
+STATE = "orders_latest"
+
+
+class CurrentOrders:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.tables = VersionedTables(spark, root)
+
+    def merge(self, raw_batch: DataFrame, batch: int) -> None:
+        if self.tables.is_committed(batch):
+            return
+        version = self.tables.next_version()
+        rows = (prepare_orders(raw_batch, check_empty=False)
+                .filter(F.col("order_reference").isNotNull()))
+        previous = self.tables.read(STATE, self.tables.latest())
+        if previous is None:
+            state = pick_latest(rows)
+        else:
+            touched = rows.select("order_reference").distinct()
+            redo = pick_latest(previous.join(touched, "order_reference", "left_semi")
+                               .unionByName(rows))
+            state = previous.join(touched, "order_reference", "left_anti").unionByName(redo)
+        self.tables.write(STATE, version, state)
+        self.tables.commit(version, batch)
+
+    def current(self) -> DataFrame:
+        latest = self.tables.latest()
+        if latest is None:
+            raise FileNotFoundError("the current-state table has no committed version yet")
+        return convert_latest(self.tables.read(STATE, latest))

@@ -1,0 +1,64 @@
+"""Tables written as one immutable version per applied batch, committed by a marker.
+
+Applying a batch writes ``<root>/<table>/v=<n>`` for each of its tables, where
+n is the next version number, then the marker ``<root>/commits/<n>`` naming
+the batch. Readers take the highest committed version. A batch already named
+by a marker is never applied again; a batch that stopped half-way left no
+marker, so it is simply rewritten on restart. Together with Structured
+Streaming's offset log this gives exactly-once results, and batches may be
+applied in any order of their numbers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcast.models.store import path_exists
+
+
+class VersionedTables:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commit_dir(self) -> str:
+        return f"{self.root}/commits"
+
+    def commits(self) -> list[tuple[int, int]]:
+        """(version, batch) of every committed version, in version order."""
+        path = self._commit_dir()
+        if not path_exists(self.spark, path):
+            return []
+        rows = (self.spark.read.schema("version long, batch long")
+                .option("recursiveFileLookup", "true").json(path).collect())
+        return sorted((int(r["version"]), int(r["batch"])) for r in rows)
+
+    def committed(self) -> list[int]:
+        return [b for _, b in self.commits()]
+
+    def latest(self) -> int | None:
+        done = self.commits()
+        return done[-1][0] if done else None
+
+    def next_version(self) -> int:
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
+    def is_committed(self, batch: int) -> bool:
+        return batch in self.committed()
+
+    def path(self, table: str, version: int) -> str:
+        return f"{self.root}/{table}/v={version}"
+
+    def read(self, table: str, version: int | None) -> DataFrame | None:
+        if version is None:
+            return None
+        return self.spark.read.parquet(self.path(table, version))
+
+    def write(self, table: str, version: int, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(table, version))
+        return self.spark.read.parquet(self.path(table, version))
+
+    def commit(self, version: int, batch: int) -> None:
+        (self.spark.createDataFrame([(version, batch)], "version long, batch long").coalesce(1)
+         .write.mode("overwrite").json(f"{self._commit_dir()}/{version}"))
