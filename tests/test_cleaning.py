@@ -24,3 +24,8 @@ def test_cleaning_matches_reference(spark, data_dir, which, name, job):
     src = folder(data_dir, which)
     n = check_against_reference(job(spark, src), name, src)
     assert n > 0
+
+
+def test_records_export_round_trip(spark, data_dir):
+    src = folder(data_dir, "odd")
+    assert check_against_reference(cleaning.records_export_job(spark, src), "records_export", src) > 0

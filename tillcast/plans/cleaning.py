@@ -268,3 +268,13 @@ def orders_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     table = CurrentOrders(spark, fresh_output_path(spark, "state", "orders_current"))
     table.merge(Exports(spark, folder).order_headers, batch=0)
     return table.current()
+
+
+def records_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned orders as JSON records and return them as read back."""
+    from tillcast.sources.records import read_records, write_records
+
+    orders = clean_orders(Exports(spark, folder).order_headers)
+    path = fresh_output_path(spark, "records", "orders")
+    write_records(orders, path)
+    return read_records(spark, path, orders.schema)
