@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
@@ -41,3 +41,32 @@ def entity_month_spine(df: DataFrame, keys: Sequence[str], month_col: str,
     exploded = bounds.select(*keys, F.explode(month_starts_between(F.col("_lo"), F.col("_hi"))).alias("_m"))
     value = F.last_day("_m") if label == "end" else F.col("_m")
     return exploded.select(*keys, value.alias(name))
+
+
+def fill_month_gaps(facts: DataFrame, keys: Sequence[str], month_col: str,
+                    defaults: dict[str, Column], label: str = "start") -> DataFrame:
+    """Add the missing months between an entity's first and last month.
+
+    ``facts`` has at most one row per (keys, month). Each row is followed, in
+    month order within its entity, by the months before the entity's next
+    row; those gap rows take ``defaults`` for the listed columns and keep the
+    entity's keys. The work is one window pass partitioned by the keys (the
+    same partitioning later per-entity windows need), with no bounds
+    aggregation and no join back to the facts. ``label``: the month column
+    holds first ('start') or last ('end') days; the output keeps that form.
+    """
+    w = Window.partitionBy(*keys).orderBy(month_col) if keys else Window.orderBy(month_col)
+    start = month_start(F.col(month_col))
+    nxt = month_start(F.lead(month_col).over(w))
+    months = F.sequence(start, F.coalesce(F.add_months(nxt, -1), start), F.expr("interval 1 month"))
+    others = [c for c in facts.columns if c not in (*keys, month_col)]
+    with_months = facts.select(*keys, *others, months.alias("_months"))
+    exploded = with_months.select(*keys, *others, F.posexplode("_months").alias("_gap", "_m"))
+    value = F.last_day("_m") if label == "end" else F.col("_m")
+    out = [F.col(k) for k in keys] + [value.alias(month_col)]
+    for c in others:
+        if c in defaults:
+            out.append(F.when(F.col("_gap") == 0, F.col(c)).otherwise(defaults[c]).alias(c))
+        else:
+            out.append(F.col(c))
+    return exploded.select(*out)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import whole_days
-from tillcast.operators.calendar import entity_month_spine
+from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.metrics import classification_metrics
 from tillcast.operators.windows import rolling_features
 from tillcast.plans.base import SalesData
@@ -239,11 +239,11 @@ def customer_monthly(orders: DataFrame) -> DataFrame:
     o = (orders.filter(F.col("customer").isNotNull())
          .withColumn("month_end", F.last_day("order_date")))
     facts = o.groupBy("customer", "month_end").agg(
-        F.sum("total").alias("revenue"), F.countDistinct("order_reference").alias("order_count"))
-    spine = entity_month_spine(facts, ["customer"], "month_end", label="end")
-    return (spine.join(facts, ["customer", "month_end"], "left")
-            .select("customer", "month_end", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-                    F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count")))
+        F.sum("total").alias("revenue"),
+        F.countDistinct("order_reference").cast("bigint").alias("order_count"))
+    return fill_month_gaps(facts, ["customer"], "month_end",
+                           {"revenue": F.lit(0.0), "order_count": F.lit(0).cast("bigint")},
+                           label="end")
 
 
 def customer_panel(monthly: DataFrame, horizon: int = 3) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_cos, month_sin
-from tillcast.operators.calendar import entity_month_spine
+from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.ranking import positions_in_order
 from tillcast.plans.base import SalesData
 from tillcast.plans.cleaning import clean_products
@@ -50,15 +50,15 @@ def product_panel(monthly: DataFrame) -> DataFrame:
     rolling statistics over the months before (full windows only)."""
     per_month = monthly.groupBy("product_name", "month").agg(
         F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
-        F.sum("order_count").alias("order_count"))
-    category = monthly.groupBy("product_name").agg(F.min("product_category").alias("product_category"))
-    spine = entity_month_spine(per_month, ["product_name"], "month", label="start")
-    df = (spine.join(per_month, ["product_name", "month"], "left")
-          .join(category, "product_name")
-          .select("product_name", "month", "product_category",
-                  F.coalesce("units_sold", F.lit(0.0)).alias("units_sold"),
-                  F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-                  F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count")))
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        F.min("product_category").alias("product_category"))
+    filled = fill_month_gaps(per_month, ["product_name"], "month",
+                             {"units_sold": F.lit(0.0), "revenue": F.lit(0.0),
+                              "order_count": F.lit(0).cast("bigint"),
+                              "product_category": F.lit(None).cast("string")})
+    category = F.min("product_category").over(Window.partitionBy("product_name"))
+    df = filled.select("product_name", "month", category.alias("product_category"),
+                       "units_sold", "revenue", "order_count")
     w = Window.partitionBy("product_name").orderBy("month")
 
     def prior(n: int, agg: Column) -> Column:

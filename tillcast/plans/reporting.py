@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import contains_ci
-from tillcast.operators.calendar import global_month_spine
+from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.encode import label_encode
 from tillcast.operators.impute import impute
 from tillcast.plans.base import SalesData
@@ -47,14 +47,15 @@ def approx_active_customers_monthly(data: SalesData, rsd: float = SKETCH_RSD) ->
     """Per calendar month: exact order count, sketch estimates of distinct customers
     and distinct products (0 for months without orders)."""
     orders = data.orders.withColumn("month_end", F.last_day("order_date"))
-    spine = global_month_spine(data.orders, "order_date")
     per_order = orders.groupBy("month_end").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.approx_count_distinct("customer", rsd).alias("active_customers_est"))
+    spine = fill_month_gaps(per_order, [], "month_end",
+                            {"order_count": F.lit(0), "active_customers_est": F.lit(0)}, label="end")
     per_line = (data.lines.join(orders.select("order_reference", "month_end"), "order_reference")
                 .groupBy("month_end")
                 .agg(F.approx_count_distinct("product_name", rsd).alias("unique_products_est")))
-    return (spine.join(per_order, "month_end", "left").join(per_line, "month_end", "left")
+    return (spine.join(per_line, "month_end", "left")
             .select("month_end",
                     F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
                     F.coalesce("active_customers_est", F.lit(0)).cast("double")

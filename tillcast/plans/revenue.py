@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_cos, month_sin, year_month_text
 from tillcast.functions.numbers import safe_ratio
-from tillcast.operators.calendar import entity_month_spine, global_month_spine
+from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.forecast import BUSINESS_METRICS, forecast_row, recursive_forecast
 from tillcast.operators.metrics import regression_metrics
 from tillcast.plans.base import SalesData
@@ -32,24 +32,23 @@ HISTORY_TYPE = "array<struct<month_end:date,revenue:double>>"
 
 def revenue_monthly(orders: DataFrame) -> DataFrame:
     """Revenue per calendar month from the first to the last order month; empty months 0.0."""
-    spine = global_month_spine(orders, "order_date")
     facts = (orders.groupBy(F.last_day("order_date").alias("month_end"))
              .agg(F.sum("total").alias("revenue")))
-    return (spine.join(facts, "month_end", "left")
-            .select("month_end", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+    return fill_month_gaps(facts, [], "month_end", {"revenue": F.lit(0.0)}, label="end")
 
 
 def business_metrics_monthly(data: SalesData) -> DataFrame:
     """Orders, distinct customers, distinct products and units per calendar month."""
     orders = data.orders.withColumn("month_end", F.last_day("order_date"))
-    spine = global_month_spine(data.orders, "order_date")
     per_order = orders.groupBy("month_end").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.countDistinct("customer").alias("active_customers"))
+    spine = fill_month_gaps(per_order, [], "month_end",
+                            {"order_count": F.lit(0), "active_customers": F.lit(0)}, label="end")
     per_line = (data.lines.join(orders.select("order_reference", "month_end"), "order_reference")
                 .groupBy("month_end").agg(F.countDistinct("product_name").alias("unique_products"),
                                           F.sum("quantity").alias("units")))
-    return (spine.join(per_order, "month_end", "left").join(per_line, "month_end", "left")
+    return (spine.join(per_line, "month_end", "left")
             .select("month_end",
                     F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
                     F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
@@ -129,10 +128,8 @@ def category_revenue_monthly(data: SalesData) -> DataFrame:
              .filter(F.col("product_category").isNotNull())
              .withColumn("month_end", F.last_day("order_date")))
     facts = lines.groupBy("product_category", "month_end").agg(F.sum("subtotal").alias("revenue"))
-    spine = entity_month_spine(facts, ["product_category"], "month_end", label="end")
-    return (spine.join(facts, ["product_category", "month_end"], "left")
-            .select("product_category", "month_end",
-                    F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+    return fill_month_gaps(facts, ["product_category"], "month_end", {"revenue": F.lit(0.0)},
+                           label="end")
 
 
 def category_revenue_forecast_naive(data: SalesData, months: int = 6) -> DataFrame:
