@@ -93,11 +93,9 @@ def product_features(panel: DataFrame, min_units: float = MIN_PRODUCT_UNITS) ->
     """Model-ready rows: product id (assigned before filtering), products with at
     least ``min_units`` units over the panel, rows without any null."""
     ids = product_ids(panel)
-    volume = panel.groupBy("product_name").agg(F.sum("units_sold").alias("_units"))
-    kept = volume.filter(F.col("_units") >= min_units).select("product_name")
-    return (panel.join(kept, "product_name", "left_semi")
-            .join(ids, "product_name")
-            .select(*FEATURE_COLUMNS).na.drop("any"))
+    volume = F.sum("units_sold").over(Window.partitionBy("product_name"))
+    kept = panel.withColumn("_units", volume).filter(F.col("_units") >= min_units)
+    return kept.join(ids, "product_name").select(*FEATURE_COLUMNS).na.drop("any")
 
 
 def product_holdout(features: DataFrame, test_share: float = 0.15, min_rows: int = 10) -> DataFrame:

@@ -30,21 +30,30 @@ REVENUE_FEATURE_COLUMNS = (
 HISTORY_TYPE = "array<struct<month_end:date,revenue:double>>"
 
 
+def monthly_order_facts(orders: DataFrame) -> DataFrame:
+    """Per calendar month from the first to the last order month: revenue, orders
+    and distinct customers (0 for months without orders).
+
+    One aggregation feeds both the revenue series and the order metrics, so a
+    plan that uses both runs it once (the identical exchange is reused).
+    """
+    facts = (orders.groupBy(F.last_day("order_date").alias("month_end"))
+             .agg(F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("order_count"),
+                  F.countDistinct("customer").alias("active_customers")))
+    return fill_month_gaps(facts, [], "month_end",
+                           {"revenue": F.lit(0.0), "order_count": F.lit(0),
+                            "active_customers": F.lit(0)}, label="end")
+
+
 def revenue_monthly(orders: DataFrame) -> DataFrame:
     """Revenue per calendar month from the first to the last order month; empty months 0.0."""
-    facts = (orders.groupBy(F.last_day("order_date").alias("month_end"))
-             .agg(F.sum("total").alias("revenue")))
-    return fill_month_gaps(facts, [], "month_end", {"revenue": F.lit(0.0)}, label="end")
+    return monthly_order_facts(orders).select("month_end", "revenue")
 
 
 def business_metrics_monthly(data: SalesData) -> DataFrame:
     """Orders, distinct customers, distinct products and units per calendar month."""
     orders = data.orders.withColumn("month_end", F.last_day("order_date"))
-    per_order = orders.groupBy("month_end").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.countDistinct("customer").alias("active_customers"))
-    spine = fill_month_gaps(per_order, [], "month_end",
-                            {"order_count": F.lit(0), "active_customers": F.lit(0)}, label="end")
+    spine = monthly_order_facts(data.orders).drop("revenue")
     per_line = (data.lines.join(orders.select("order_reference", "month_end"), "order_reference")
                 .groupBy("month_end").agg(F.countDistinct("product_name").alias("unique_products"),
                                           F.sum("quantity").alias("units")))

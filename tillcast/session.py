@@ -65,14 +65,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df, spark: SparkSession):
-    """Materialise ``df`` reliably and return a DataFrame that reads it back.
+    """Materialise ``df`` once and return a DataFrame that reads it back.
 
-    Uses ``checkpoint()`` into ``spark.checkpoint.dir`` when the cluster names
-    one; otherwise writes a parquet table below the output root. Either way the
-    data survives the loss of an executor.
+    Writes a parquet table into the shared folder named by
+    ``spark.checkpoint.dir`` (or below the output root when the cluster names
+    none) and reads it back: the plan runs a single time (``checkpoint()``
+    would run it twice unless cached), and the data survives the loss of an
+    executor.
     """
-    if checkpoint_root(spark):
-        return df.checkpoint(eager=True)
-    path = fresh_output_path(spark, "_lineage", "step")
+    root = checkpoint_root(spark)
+    if root:
+        path = f"{root.rstrip('/')}/tillcast-{uuid.uuid4().hex}"
+    else:
+        path = fresh_output_path(spark, "_lineage", "step")
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
