@@ -13,8 +13,8 @@ from tillcast.models.tuning import (PRODUCT_COMPACT_GRID, PRODUCT_FULL_GRID, bes
 from tillcast.operators.ranking import positions_in_order
 from tillcast.plans.base import SalesData
 from tillcast.plans.products import (FEATURE_COLUMNS, NON_INPUT_COLUMNS, category_demand,
-                                     decay_steps, latest_rows, product_features, product_holdout,
-                                     product_monthly, product_panel)
+                                     decay_steps, features_from_data, latest_rows,
+                                     product_holdout)
 from tillcast.session import cut_lineage
 
 MODEL_NAME = "product"
@@ -122,8 +122,7 @@ def predict_demand(features: DataFrame, model: PipelineModel, saved: list[str],
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    data = SalesData.from_exports(spark, folder)
-    return product_features(product_panel(product_monthly(data)))
+    return features_from_data(SalesData.from_exports(spark, folder))
 
 
 def _demand(spark: SparkSession, folder: str, product_name: str | None = None):

@@ -23,6 +23,18 @@ class SalesData:
         orders = clean_orders(ex.order_headers)
         return cls(orders=orders, lines=clean_order_lines_multi(ex.order_rows, orders))
 
+    @classmethod
+    def from_clean_tables(cls, spark: SparkSession, folder: str) -> "SalesData":
+        """The tables written by the whole cleaning job (``clean_all``).
+
+        Cleaning once and reading the written tables lets every later job read
+        only the columns it needs and push its filters into the scan, which a
+        plan that deduplicates whole raw rows cannot do.
+        """
+        root = folder.rstrip("/")
+        return cls(orders=spark.read.parquet(f"{root}/orders"),
+                   lines=spark.read.parquet(f"{root}/order_lines"))
+
     def lines_with_orders(self, *order_columns: str) -> DataFrame:
         """Each cleaned line with the named columns of its order (inner join, no fan-out:
         order_reference is unique among cleaned orders)."""

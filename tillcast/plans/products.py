@@ -78,21 +78,26 @@ def product_panel(monthly: DataFrame) -> DataFrame:
         month_sin(m).alias("month_sin"), month_cos(m).alias("month_cos"))
 
 
-def product_ids(panel: DataFrame) -> DataFrame:
-    """0-based rank of each distinct product name (code point order).
+def product_ids(rows: DataFrame) -> DataFrame:
+    """0-based rank of each distinct product name of ``rows`` (code point order).
 
     The ranking runs over the distinct product list, whose size is that of the
     catalogue, not of the sales.
     """
-    names = panel.select("product_name").distinct()
+    names = rows.select("product_name").distinct()
     return names.select("product_name", (F.row_number().over(Window.orderBy("product_name")) - 1)
                         .cast("int").alias("product_id"))
 
 
-def product_features(panel: DataFrame, min_units: float = MIN_PRODUCT_UNITS) -> DataFrame:
+def product_features(panel: DataFrame, min_units: float = MIN_PRODUCT_UNITS,
+                     ids: DataFrame | None = None) -> DataFrame:
     """Model-ready rows: product id (assigned before filtering), products with at
-    least ``min_units`` units over the panel, rows without any null."""
-    ids = product_ids(panel)
+    least ``min_units`` units over the panel, rows without any null.
+
+    ``ids`` may be given from the monthly facts the panel was built from (same
+    product names), which spares re-running the panel's windows for them.
+    """
+    ids = ids if ids is not None else product_ids(panel)
     volume = F.sum("units_sold").over(Window.partitionBy("product_name"))
     kept = panel.withColumn("_units", volume).filter(F.col("_units") >= min_units)
     return kept.join(ids, "product_name").select(*FEATURE_COLUMNS).na.drop("any")
@@ -216,8 +221,13 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
     return product_monthly(SalesData.from_exports(spark, folder))
 
 
+def features_from_data(data: SalesData) -> DataFrame:
+    monthly = product_monthly(data)
+    return product_features(product_panel(monthly), ids=product_ids(monthly))
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return product_features(product_panel(_monthly(spark, folder)))
+    return features_from_data(SalesData.from_exports(spark, folder))
 
 
 def product_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
