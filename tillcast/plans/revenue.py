@@ -50,26 +50,37 @@ def revenue_monthly(orders: DataFrame) -> DataFrame:
     return monthly_order_facts(orders).select("month_end", "revenue")
 
 
-def business_metrics_monthly(data: SalesData) -> DataFrame:
-    """Orders, distinct customers, distinct products and units per calendar month."""
+def monthly_sales(data: SalesData) -> DataFrame:
+    """One row per calendar month: revenue, orders, distinct customers, distinct
+    products and units. Revenue and the business metrics come from one frame,
+    so the feature frame needs a single pass over the orders."""
     orders = data.orders.withColumn("month_end", F.last_day("order_date"))
-    spine = monthly_order_facts(data.orders).drop("revenue")
+    spine = monthly_order_facts(data.orders)
     per_line = (data.lines.join(orders.select("order_reference", "month_end"), "order_reference")
                 .groupBy("month_end").agg(F.countDistinct("product_name").alias("unique_products"),
                                           F.sum("quantity").alias("units")))
     return (spine.join(per_line, "month_end", "left")
-            .select("month_end",
-                    F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-                    F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
+            .select("month_end", "revenue",
+                    F.col("order_count").cast("bigint").alias("order_count"),
+                    F.col("active_customers").cast("bigint").alias("active_customers"),
                     F.coalesce("unique_products", F.lit(0)).cast("bigint").alias("unique_products"),
                     F.coalesce("units", F.lit(0.0)).alias("units")))
 
 
+def business_metrics_monthly(data: SalesData) -> DataFrame:
+    """Orders, distinct customers, distinct products and units per calendar month."""
+    return monthly_sales(data).drop("revenue")
+
+
 def revenue_features(monthly: DataFrame, business: DataFrame) -> DataFrame:
+    """Monthly feature frame from a revenue series and the business metrics."""
+    return features_from_sales(monthly.join(business, "month_end"))
+
+
+def features_from_sales(df: DataFrame) -> DataFrame:
     """Monthly feature frame: calendar terms, revenue lags and rolling statistics
     (window including the current month, full windows only) and lagged business
     metrics; months with any null feature are dropped."""
-    df = monthly.join(business, "month_end")
     w = Window.orderBy("month_end")
     cols = {
         "month": F.month("month_end"), "quarter": F.quarter("month_end"),
@@ -236,9 +247,14 @@ def lag_one_regression_metrics(features: DataFrame) -> DataFrame:
 
 def _frames(spark: SparkSession, folder: str):
     data = SalesData.from_exports(spark, folder)
-    monthly = revenue_monthly(data.orders)
-    business = business_metrics_monthly(data)
-    return data, monthly, business
+    sales = monthly_sales(data)
+    return data, sales.select("month_end", "revenue"), sales.drop("revenue")
+
+
+def _features(spark: SparkSession, folder: str):
+    """(feature frame, business metrics), both from one monthly sales frame."""
+    sales = monthly_sales(SalesData.from_exports(spark, folder))
+    return features_from_sales(sales), sales.drop("revenue")
 
 
 def revenue_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,18 +266,16 @@ def business_metrics_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return revenue_features(monthly, business)
+    return _features(spark, folder)[0]
 
 
 def forecast_row_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return build_forecast_row(revenue_features(monthly, business), business)
+    features, business = _features(spark, folder)
+    return build_forecast_row(features, business)
 
 
 def revenue_forecast_naive_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return revenue_forecast_naive(revenue_features(monthly, business))
+    return revenue_forecast_naive(_features(spark, folder)[0])
 
 
 def category_revenue_forecast_naive_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,29 +283,26 @@ def category_revenue_forecast_naive_job(spark: SparkSession, folder: str) -> Dat
 
 
 def revenue_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return revenue_holdout(revenue_features(monthly, business))
+    return revenue_holdout(_features(spark, folder)[0])
 
 
 def revenue_walk_forward_folds_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return revenue_walk_forward_folds(revenue_features(monthly, business))
+    return revenue_walk_forward_folds(_features(spark, folder)[0])
 
 
 def history_and_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    features = revenue_features(monthly, business)
+    features = _features(spark, folder)[0]
     return history_and_forecast(features, revenue_forecast_naive(features))
 
 
 def forecast_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return forecast_kpis(revenue_forecast_naive(revenue_features(monthly, business)))
+    return forecast_kpis(revenue_forecast_naive(_features(spark, folder)[0]))
 
 
 def quarterly_annual_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     _, monthly, business = _frames(spark, folder)
-    return quarterly_annual_revenue(monthly, revenue_forecast_naive(revenue_features(monthly, business)))
+    return quarterly_annual_revenue(monthly, revenue_forecast_naive(
+        features_from_sales(monthly.join(business, "month_end"))))
 
 
 def revenue_per_customer_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,5 +311,4 @@ def revenue_per_customer_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regression_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return lag_one_regression_metrics(revenue_features(monthly, business))
+    return lag_one_regression_metrics(_features(spark, folder)[0])
