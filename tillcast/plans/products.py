@@ -18,6 +18,7 @@ from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.ranking import positions_in_order
 from tillcast.plans.base import SalesData
 from tillcast.plans.cleaning import clean_products
+from tillcast.session import cut_lineage
 from tillcast.sources.exports import Exports
 
 PANEL_COLUMNS = (
@@ -222,7 +223,10 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def features_from_data(data: SalesData) -> DataFrame:
-    monthly = product_monthly(data)
+    """Product features from cleaned sales. The monthly facts feed both the panel
+    and the product ids, so they are materialised once (a small aggregate)
+    instead of re-running the line pipeline for each branch."""
+    monthly = cut_lineage(product_monthly(data), data.orders.sparkSession)
     return product_features(product_panel(monthly), ids=product_ids(monthly))
 
 
