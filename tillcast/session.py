@@ -77,6 +77,6 @@ def cut_lineage(df, spark: SparkSession):
     if root:
         path = f"{root.rstrip('/')}/tillcast-{uuid.uuid4().hex}"
     else:
-        path = fresh_output_path(spark, "_lineage", "step")
+        path = fresh_output_path(spark, "lineage", "step")
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)

@@ -42,7 +42,7 @@ class OrderStreamState:
         candidates = order_candidates(raw_batch).persist()
         winners, old, new = merge_orders(self.tables.read("winners", prev), candidates)
         new = new.persist()
-        written = self.tables.write("winners", version, winners)
+        self.tables.write("winners", version, winners)
         delta = _monthly_contribution(new, 1).unionByName(_monthly_contribution(old, -1))
         previous_months = self.tables.read("revenue", prev)
         if previous_months is not None:
@@ -53,7 +53,6 @@ class OrderStreamState:
         self.tables.commit(version, batch)
         new.unpersist()
         candidates.unpersist()
-        del written
 
     def clean_orders(self) -> DataFrame:
         latest = self.tables.latest()
