@@ -64,13 +64,13 @@ def _tune(train: DataFrame, grid, parallelism: int) -> DataFrame:
                        parallelism=parallelism)
 
 
-def product_grid_search(features: DataFrame, grid="compact", parallelism: int = 4) -> DataFrame:
+def product_grid_search(features: DataFrame, grid="compact", parallelism: int | None = None) -> DataFrame:
     _, train, _ = _split(features)
     return _tune(train, grid, parallelism)
 
 
 def train_product_model(features: DataFrame, store: ModelStore, grid="compact",
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int | None = None) -> DataFrame:
     """Guard, positional holdout, tuning by MAE, test scoring, refit on all rows, save
     model, parameters and the input feature list."""
     spark = features.sparkSession

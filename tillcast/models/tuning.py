@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.metrics import regression_metrics
+from tillcast.session import cut_lineage
 
 # Full revenue grid: trees, learning rate, depth, row sampling, feature sampling (1,125 sets).
 REVENUE_FULL_GRID = {
@@ -103,14 +104,15 @@ def score(model: PipelineModel, test: DataFrame, label: str) -> dict:
 
 
 def grid_search(folds: DataFrame, data: DataFrame, key: Sequence[str], grid: dict, numeric,
-                label: str, metric: str, categorical=(), parallelism: int = 4) -> DataFrame:
+                label: str, metric: str, categorical=(), parallelism: int | None = None) -> DataFrame:
     """Mean fold ``metric`` per candidate; rank 1 = lowest, ties by params text.
 
     ``folds`` has (fold, *key, role); ``data`` the rows with the inputs and label.
     """
     spark = data.sparkSession
-    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-    tagged = data.join(folds, list(key))
+    # every fit reads the same fold-tagged rows: materialise them once
+    tagged = cut_lineage(data.join(folds, list(key)), spark)
+    fold_ids = sorted(r[0] for r in tagged.select("fold").distinct().collect())
     candidates = expand_grid(grid)
 
     def run(task):
@@ -120,7 +122,8 @@ def grid_search(folds: DataFrame, data: DataFrame, key: Sequence[str], grid: dic
         return params_text(params), score(model, part.filter(F.col("role") == "test"), label)[metric]
 
     tasks = [(p, f) for p in candidates for f in fold_ids]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    workers = parallelism or max(1, min(len(tasks), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(run, tasks))
     scores: dict[str, list[float]] = {}
     for text, value in results:
