@@ -247,7 +247,8 @@ def product_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    return product_holdout(_features(spark, folder))
+    # the size guard counts the rows and the split reads them: build them once
+    return product_holdout(cut_lineage(_features(spark, folder), spark))
 
 
 def product_forecast_naive_job(spark: SparkSession, folder: str) -> DataFrame:

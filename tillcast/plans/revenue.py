@@ -18,6 +18,7 @@ from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.forecast import BUSINESS_METRICS, forecast_row, recursive_forecast
 from tillcast.operators.metrics import regression_metrics
 from tillcast.plans.base import SalesData
+from tillcast.session import cut_lineage
 
 REVENUE_FEATURE_COLUMNS = (
     "month", "quarter", "year", "month_sin", "month_cos",
@@ -283,11 +284,12 @@ def category_revenue_forecast_naive_job(spark: SparkSession, folder: str) -> Dat
 
 
 def revenue_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_holdout(_features(spark, folder)[0])
+    # the size guard counts the rows and the split reads them: build them once
+    return revenue_holdout(cut_lineage(_features(spark, folder)[0], spark))
 
 
 def revenue_walk_forward_folds_job(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_walk_forward_folds(_features(spark, folder)[0])
+    return revenue_walk_forward_folds(cut_lineage(_features(spark, folder)[0], spark))
 
 
 def history_and_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
