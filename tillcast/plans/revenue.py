@@ -246,12 +246,6 @@ def lag_one_regression_metrics(features: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- query entry points
 
-def _frames(spark: SparkSession, folder: str):
-    data = SalesData.from_exports(spark, folder)
-    sales = monthly_sales(data)
-    return data, sales.select("month_end", "revenue"), sales.drop("revenue")
-
-
 def _features(spark: SparkSession, folder: str):
     """(feature frame, business metrics), both from one monthly sales frame."""
     sales = monthly_sales(SalesData.from_exports(spark, folder))
@@ -302,14 +296,16 @@ def forecast_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarterly_annual_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return quarterly_annual_revenue(monthly, revenue_forecast_naive(
-        features_from_sales(monthly.join(business, "month_end"))))
+    sales = monthly_sales(SalesData.from_exports(spark, folder))
+    return quarterly_annual_revenue(sales.select("month_end", "revenue"),
+                                    revenue_forecast_naive(features_from_sales(sales)))
 
 
 def revenue_per_customer_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, monthly, business = _frames(spark, folder)
-    return revenue_per_customer(monthly, business)
+    sales = monthly_sales(SalesData.from_exports(spark, folder))
+    return sales.select("month_end", "revenue", "active_customers",
+                        safe_ratio(F.col("revenue"), F.col("active_customers"))
+                        .alias("revenue_per_customer"))
 
 
 def regression_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
