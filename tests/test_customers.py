@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tillcast.plans import customers
-from reference import check_against_reference
+from reference import check_against_reference, run_reference
 
 JOBS = [
     ("customer_features", customers.customer_features_job),
@@ -28,3 +28,20 @@ JOBS = [
 def test_customers_match_reference(spark, data_dir, which, name, job):
     src = os.path.join(data_dir, which)
     assert check_against_reference(job(spark, src), name, src) > 0
+
+
+def test_lifetime_value_matches_brute_force(spark, data_dir):
+    import numpy as np
+
+    src = os.path.join(data_dir, "sf0.01")
+    f = run_reference("customer_features", src)
+    tenure = np.maximum(f["customer_lifetime"] / 30.4375, 1.0)
+    per_month = f["frequency"] / tenure
+    gap = np.where(f["avg_days_between"] > 0, f["avg_days_between"], 30.0)
+    retention = np.exp(-f["recency"] / gap)
+    expected = np.maximum(f["avg_order_value"], 0.0) * per_month * 12 * retention
+    want = f.assign(lifetime_value=f["monetary"] + expected).set_index("customer")["lifetime_value"]
+    got = customers.customer_lifetime_value_job(spark, src).toPandas().set_index("customer")["lifetime_value"]
+    assert set(got.index) == set(want.index)
+    assert np.allclose(got.sort_index().values, want.sort_index().values, rtol=1e-9)
+    assert (got >= f.set_index("customer")["monetary"].reindex(got.index) - 1e-9).all()
