@@ -1,6 +1,5 @@
 """Invariants of the model jobs (their numbers are not fixed, their shape and laws are)."""
 
-import datetime as dt
 import os
 
 import pytest

@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillcast.operators.dedup import keep_first
 from tillcast.operators.encode import label_encode

@@ -9,7 +9,6 @@ winners and are counted as soon as a later batch finds their order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.plans.base import SalesData
 from tillcast.plans.products import product_monthly
