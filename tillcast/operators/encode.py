@@ -30,5 +30,5 @@ def label_encode(df: DataFrame, columns: Sequence[str], null_label: str = "nan",
             continue
         codes = label_codes(df, c, null_label).withColumnRenamed("_code", f"{c}{suffix}")
         out = (out.withColumn("_text", F.coalesce(F.col(c).cast("string"), F.lit(null_label)))
-               .join(F.broadcast(codes), "_text").drop("_text"))
+               .join(codes, "_text").drop("_text"))
     return out

@@ -63,26 +63,19 @@ def quarantine_bad_orders(raw_orders: DataFrame) -> DataFrame:
                       ["last_updated_on", "_date", "total", "customer", "status",
                        "untaxed_amount", "order_date", "_file", "_row"])
     winners = kept.select("order_reference", F.col("_file").alias("_kf"), F.col("_row").alias("_kr"))
-    marked = df.join(winners, "order_reference", "left")
+    # rows without a reference need no winner lookup; keeping them out of the
+    # join keeps a mass of null keys from landing in a single join task
+    no_reference = df.filter(F.col("order_reference").isNull()).select(
+        *ORDER_COLUMNS, F.lit("no_reference").alias("reason"))
+    marked = df.filter(F.col("order_reference").isNotNull()).join(winners, "order_reference", "left")
     is_winner = (F.col("_file") == F.col("_kf")) & (F.col("_row") == F.col("_kr"))
-    reason = (F.when(F.col("order_reference").isNull(), "no_reference")
-              .when(F.col("_date").isNull(), "bad_date")
+    reason = (F.when(F.col("_date").isNull(), "bad_date")
               .when(F.col("total").isNull(), "no_total")
               .when(~F.coalesce(is_winner, F.lit(False)), "duplicate")
               .when(~status_kept(F.col("status")), "excluded_status"))
-    return (marked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select(*[F.col(c) for c in ORDER_COLUMNS], "reason"))
-
-
-def orphan_lines(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    """Order references on lines that match no exported order, with their line count
-    and subtotal sum (null when every subtotal is null)."""
-    lines = normalize_columns(raw_lines, ORDER_ROWS).filter(F.col("order_reference").isNotNull())
-    orders = (normalize_columns(raw_orders, ORDER_HEADERS).select("order_reference")
-              .filter(F.col("order_reference").isNotNull()))
-    return (lines.join(orders, "order_reference", "left_anti")
-            .groupBy("order_reference")
-            .agg(F.count(F.lit(1)).alias("line_rows"), F.sum("subtotal").alias("subtotal_sum")))
+    referenced = (marked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+                  .select(*[F.col(c) for c in ORDER_COLUMNS], "reason"))
+    return referenced.unionByName(no_reference)
 
 
 # ---------------------------------------------------------------- query entry points
