@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import (byte_bpe, decontamination, html_text, language_mixture, line_dedup, quality, secret_scan,
-                          signature_join, toxicity)
+from tillcast.llm import (byte_bpe, decontamination, html_text, language_mixture, line_dedup, lm_scoring, quality,
+                          secret_scan, signature_join, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +95,10 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of ``docs``."""
     return byte_bpe.encode_documents(docs, _ranks(spark))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of each document; a fifth of the documents is held out of learning."""
+    docs = _table(spark, folder, "documents")
+    scored = lm_scoring.score_texts(docs, _fold(5) != 1, _ranks(spark))
+    return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

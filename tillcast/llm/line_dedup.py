@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_components
 from tillcast.session import cut_lineage
 
-_MARKS = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()) + "\t\r\x0b\x0c"
 #: Four bits of a hash are counted in four 16-bit lanes of one number.
 _SPREAD, _LANES = 0x0000200040008001, 0x0001000100010001
 #: Words of one line that a lane can count.
@@ -21,9 +20,14 @@ MAX_DIFFERING = 12
 
 
 def _normal_words(line: Column) -> Column:
-    """Lower-case words without punctuation; every digit is a zero."""
-    plain = F.translate(F.lower(line), "123456789" + _MARKS, "0" * 9 + " " * len(_MARKS))
-    return F.array_remove(F.split(plain, " +"), "")
+    """Lower-case words of letters; digits and punctuation only separate them."""
+    return F.array_remove(F.split(F.lower(line), r"[\x00-\x60\x7B-\x7F]+"), "")
+
+
+def _one_character_each(words: Column) -> Column:
+    """The words as one character each, so that an edit distance between such texts counts words."""
+    codes = F.transform(words, lambda w: F.hex(F.lit(0x4E00) + F.pmod(F.xxhash64(w), F.lit(20_000))))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _simhash(lanes: list[str], n_words: Column) -> Column:
@@ -37,8 +41,9 @@ def _simhash(lanes: list[str], n_words: Column) -> Column:
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
     """Place, hash and SimHash of each line that has enough words."""
     split = rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    worded = (split.select("id", "row", "pos", _normal_words(F.col("line")).alias("words"))
-              .where(F.size("words") >= min_words)
+    # Exploding a list of one or none filters without splitting a line into words twice.
+    enough = F.filter(F.array(_normal_words(F.col("line"))), lambda w: F.size(w) >= min_words)
+    worded = (split.select("id", "row", "pos", F.explode(enough).alias("words"))
               .select("id", "row", "pos", F.xxhash64("words").alias("line"), F.size("words").alias("n"), "words"))
     counted = F.when(F.col("n") <= MAX_COUNTED, F.col("words")).otherwise(F.slice("words", 1, 1))
     hashes = worded.select("id", "row", "pos", "line", "n", F.explode(counted).alias("word")).withColumn("h", F.xxhash64("word"))
@@ -71,12 +76,12 @@ def _candidates(distinct: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8,
-                        similarity: float = 0.9, drop_emptied: bool = True) -> DataFrame:
+                        similarity: float = 0.85, drop_emptied: bool = True) -> DataFrame:
     """``docs`` with each repeated line kept only where it comes first, in the order of ids and places.
 
-    Lines are compared without case, punctuation and the values of digits;
-    those that differ in at most ``1 - similarity`` of their characters count
-    as repeated too, as do chains of them. Lines under ``min_words`` words are
+    Lines are compared by their words, without case, ASCII punctuation and digits;
+    those that differ by edits of at most ``1 - similarity`` of their words
+    count as repeated too, as do chains of them. Lines under ``min_words`` words are
     left alone; lines of over 32,767 words are compared exactly only. A document
     that loses all its words this way is dropped unless ``drop_emptied`` is
     false. Texts that are null, empty or without repeated lines stay as they
@@ -96,12 +101,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = cut_lineage(_candidates(distinct), spark)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
     wanted = wanted.select("line", "first.row", "first.pos")
-    texts = cut_lineage(rows.join(wanted, "row").select("line", F.array_join(_normal_words(
-        F.get(F.split("text", "\n"), F.col("pos"))), " ").alias("text")).dropDuplicates(["line"]), spark)
+    texts = cut_lineage(rows.join(wanted, "row").select("line", _one_character_each(_normal_words(
+        F.get(F.split("text", "\n"), F.col("pos")))).alias("text")).dropDuplicates(["line"]), spark)
     compared = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a")
                 .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b"))
-    allowed = F.greatest(F.length("left"), F.length("right")) * (1 - similarity)
-    links = compared.where(F.levenshtein("left", "right") <= allowed).select("a", "b")
+    # Beyond the number of edits allowed, levenshtein() stops early and returns -1.
+    allowed = f"cast(greatest(length(left), length(right)) * {1 - similarity} + 1e-9 as int)"
+    links = compared.where(F.expr(f"levenshtein(left, right, {allowed}) >= 0")).select("a", "b")
     groups = connected_components(links, spark)
 
     grouped = distinct.join(groups, F.col("line") == F.col("node"), "left").select(
