@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DD'; calendar validity is checked separately.
-ORDER_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?$"
+ORDER_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9]))?\z"
 
 
 def parse_order_date(c: Column) -> Column:

@@ -44,19 +44,19 @@ REVENUE_DEFAULT = {"n_estimators": 300, "learning_rate": 0.03, "max_depth": 4,
 PRODUCT_DEFAULT = {"n_estimators": 200, "learning_rate": 0.05, "max_depth": 5,
                    "subsample": 1.0, "colsample_bytree": 1.0}
 
-# Compact grids over the same five parameters, sized for routine retraining.
-REVENUE_COMPACT_GRID = {
-    "n_estimators": [30], "learning_rate": [0.1], "max_depth": [3],
-    "subsample": [0.8, 1.0], "colsample_bytree": [1.0],
-}
-PRODUCT_COMPACT_GRID = {
-    "n_estimators": [20], "learning_rate": [0.1], "max_depth": [4],
-    "subsample": [0.8, 1.0], "colsample_bytree": [1.0],
-}
+_PARAMETERS = ("n_estimators", "learning_rate", "max_depth", "subsample", "colsample_bytree")
+# Compact designs for routine retraining: each parameter takes two values, each in half of the candidates.
+REVENUE_COMPACT_GRID = [dict(zip(_PARAMETERS, values)) for values in (
+    (15, 0.05, 3, 0.8, 1.0), (15, 0.1, 4, 1.0, 0.8), (30, 0.05, 4, 0.8, 0.8), (30, 0.1, 3, 1.0, 1.0))]
+PRODUCT_COMPACT_GRID = [dict(zip(_PARAMETERS, values)) for values in (
+    (10, 0.05, 3, 0.8, 1.0), (10, 0.1, 4, 1.0, 0.8), (20, 0.05, 4, 0.8, 0.8), (20, 0.1, 3, 1.0, 1.0))]
 SEED = 42
 
 
-def expand_grid(grid: dict[str, list]) -> list[dict]:
+def expand_grid(grid: dict[str, list] | list[dict]) -> list[dict]:
+    """All combinations of a grid's values; a list of candidates stays as it is."""
+    if isinstance(grid, list):
+        return grid
     keys = sorted(grid)
     return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]
 
@@ -103,7 +103,7 @@ def score(model: PipelineModel, test: DataFrame, label: str) -> dict:
     return rows[0].asDict() if rows else {"mae": None, "rmse": None, "r2": None, "mape": None}
 
 
-def grid_search(folds: DataFrame, data: DataFrame, key: Sequence[str], grid: dict, numeric,
+def grid_search(folds: DataFrame, data: DataFrame, key: Sequence[str], grid: dict | list[dict], numeric,
                 label: str, metric: str, categorical=(), parallelism: int | None = None) -> DataFrame:
     """Mean fold ``metric`` per candidate; rank 1 = lowest, ties by params text.
 

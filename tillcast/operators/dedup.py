@@ -38,8 +38,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike
         if desc:
             c = -c
         order_fields.append(c.alias(f"_k{i}"))
-    payload = [c for c in df.columns if c not in keys]
+    # A plain order column is read back from its order field instead of being carried twice.
+    field_of = {term: f"_k{i}" for i, (term, desc) in enumerate(zip(order_by, descending))
+                if isinstance(term, str) and not desc and term in df.columns}
+    payload = [c for c in df.columns if c not in keys and c not in field_of]
     best = F.min(F.struct(*order_fields, *[F.col(c).alias(c) for c in payload])).alias("_best")
     out = df.groupBy(*keys).agg(best)
-    return out.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c)
+    return out.select(*[F.col(c) if c in keys else F.col(f"_best.{field_of.get(c, c)}").alias(c)
                         for c in df.columns])

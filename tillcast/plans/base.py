@@ -40,3 +40,8 @@ class SalesData:
         order_reference is unique among cleaned orders)."""
         return self.lines.join(self.orders.select("order_reference", *order_columns),
                                "order_reference")
+
+
+def exported_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned orders alone, for jobs that need no other export."""
+    return clean_orders(Exports(spark, folder).order_headers)

@@ -202,27 +202,34 @@ def latest_orders(raw_orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- query entry points
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """Write a cleaned table into a new folder of this run and return it as read back."""
+    path = fresh_output_path(table.sparkSession, "tables", name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def clean_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_orders(Exports(spark, folder).order_headers)
+    return _written(clean_orders(Exports(spark, folder).order_headers), "orders")
 
 
 def clean_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
-    return clean_order_lines(ex.order_rows, clean_orders(ex.order_headers))
+    return _written(clean_order_lines(ex.order_rows, clean_orders(ex.order_headers)), "first_order_lines")
 
 
 def clean_order_lines_multi_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
-    return clean_order_lines_multi(ex.order_rows, clean_orders(ex.order_headers))
+    return _written(clean_order_lines_multi(ex.order_rows, clean_orders(ex.order_headers)), "order_lines")
 
 
 def clean_products_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
-    return clean_products(ex.product_export, ex.product_templates)
+    return _written(clean_products(ex.product_export, ex.product_templates), "products")
 
 
 def clean_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_customers(Exports(spark, folder).contacts)
+    return _written(clean_customers(Exports(spark, folder).contacts), "customers")
 
 
 CLEAN_TABLES = ("orders", "order_lines", "customers", "products")

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import whole_days
 from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.metrics import classification_metrics
-from tillcast.operators.windows import rolling_features
-from tillcast.plans.base import SalesData
+from tillcast.operators.windows import lag_features, rolling_features
+from tillcast.plans.base import SalesData, exported_orders
 
 MEASURES = ("frequency", "monetary", "recency", "avg_order_value", "total_units",
             "avg_units_per_order", "unique_products", "customer_lifetime", "months_active",
@@ -353,19 +353,24 @@ def standardize_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_monthly(SalesData.from_exports(spark, folder).orders)
+    return customer_monthly(exported_orders(spark, folder))
 
 
 def customer_panel_job(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_panel(customer_monthly(SalesData.from_exports(spark, folder).orders))
+    return customer_panel(customer_monthly(exported_orders(spark, folder)))
 
 
 def rolling_generic_job(spark: SparkSession, folder: str) -> DataFrame:
-    monthly = customer_monthly(SalesData.from_exports(spark, folder).orders)
+    monthly = customer_monthly(exported_orders(spark, folder))
     monthly = monthly.select("customer", "month_end", "revenue")
     return rolling_features(monthly, "revenue", [3, 6], ["mean", "std", "min", "max"],
                             group_col="customer", order_col="month_end")
 
 
+def lag_generic_job(spark: SparkSession, folder: str) -> DataFrame:
+    monthly = customer_monthly(exported_orders(spark, folder)).select("customer", "month_end", "revenue")
+    return lag_features(monthly, "revenue", [1, 2, 3], order_col="month_end", group_col="customer")
+
+
 def classification_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     return activity_classification_metrics(_features(spark, folder))

@@ -10,7 +10,7 @@ from tillcast.functions.text import contains_ci
 from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.encode import label_encode
 from tillcast.operators.impute import impute
-from tillcast.plans.base import SalesData
+from tillcast.plans.base import SalesData, exported_orders
 from tillcast.plans.cleaning import clean_products
 from tillcast.sources.exports import Exports
 
@@ -111,11 +111,11 @@ def approx_active_customers_monthly_job(spark: SparkSession, folder: str) -> Dat
 
 
 def table_search_job(spark: SparkSession, folder: str, q: str = DEFAULT_SEARCH) -> DataFrame:
-    return table_search(SalesData.from_exports(spark, folder).orders, q)
+    return table_search(exported_orders(spark, folder), q)
 
 
 def date_parts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return date_parts(SalesData.from_exports(spark, folder).orders)
+    return date_parts(exported_orders(spark, folder))
 
 
 def impute_mean_job(spark: SparkSession, folder: str) -> DataFrame:

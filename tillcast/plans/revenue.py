@@ -17,7 +17,7 @@ from tillcast.functions.numbers import safe_ratio
 from tillcast.operators.calendar import fill_month_gaps
 from tillcast.operators.forecast import BUSINESS_METRICS, forecast_row, recursive_forecast
 from tillcast.operators.metrics import regression_metrics
-from tillcast.plans.base import SalesData
+from tillcast.plans.base import SalesData, exported_orders
 from tillcast.session import cut_lineage
 
 REVENUE_FEATURE_COLUMNS = (
@@ -253,7 +253,7 @@ def _features(spark: SparkSession, folder: str):
 
 
 def revenue_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_monthly(SalesData.from_exports(spark, folder).orders)
+    return revenue_monthly(exported_orders(spark, folder))
 
 
 def business_metrics_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
