@@ -10,7 +10,7 @@ import pandas as pd
 
 from tillcast.plans.reference_sql import reference_sql
 
-TABLES = ("order_headers", "order_rows", "contacts", "product_export", "product_templates")
+TABLES = ("order_headers", "order_rows", "contacts", "product_export", "product_templates", "stock_levels")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -22,3 +22,9 @@ def before_first_comma(c: Column) -> Column:
 def contains_ci(c: Column, needle: str) -> Column:
     """Case-insensitive containment; null never matches."""
     return F.coalesce(F.lower(c).contains(needle.lower()), F.lit(False))
+
+
+def product_code(product: Column) -> Column:
+    """The code of a line's product text: '[HWR-00042] Name' gives 'HWR-00042'; null without one."""
+    pattern = r"^\[([^\]]*)\]"
+    return F.when(product.rlike(pattern), F.regexp_extract(product, pattern, 1))

@@ -8,7 +8,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tillcast.functions.dates import parse_order_date
 from tillcast.operators.dedup import keep_first
-from tillcast.plans.cleaning import ORDER_COLUMNS, status_kept
+from tillcast.plans.cleaning import ORDER_COLUMNS, clean_orders, status_kept
+from tillcast.session import written_table
 from tillcast.sources.exports import (CONTACTS, ORDER_HEADERS, ORDER_ROWS, PRODUCT_EXPORT,
                                       PRODUCT_TEMPLATES, Exports)
 from tillcast.sources.headers import (REQUIRED_COLUMNS, STRIPPED_PREFIX, normalize_columns,
@@ -84,9 +85,8 @@ def orphan_lines(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFrame:
     lines = normalize_columns(raw_lines, ORDER_ROWS).filter(F.col("order_reference").isNotNull())
     orders = (normalize_columns(raw_orders, ORDER_HEADERS).select("order_reference")
               .filter(F.col("order_reference").isNotNull()))
-    return (lines.join(orders, "order_reference", "left_anti")
-            .groupBy("order_reference")
-            .agg(F.count(F.lit(1)).alias("line_rows"), F.sum("subtotal").alias("subtotal_sum")))
+    sums = lines.groupBy("order_reference").agg(F.count(F.lit(1)).alias("line_rows"), F.sum("subtotal").alias("subtotal_sum"))
+    return sums.join(orders, "order_reference", "left_anti")
 
 
 # ---------------------------------------------------------------- query entry points
@@ -97,7 +97,10 @@ def header_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_bad_orders(Exports(spark, folder).read(ORDER_HEADERS, with_position=True))
+    """Write the cleaned orders and the rows set aside; return the latter."""
+    ex = Exports(spark, folder)
+    written_table(clean_orders(ex.order_headers), "orders")
+    return written_table(quarantine_bad_orders(ex.read(ORDER_HEADERS, with_position=True)), "quarantined_orders")
 
 
 def orphan_lines_job(spark: SparkSession, folder: str) -> DataFrame:

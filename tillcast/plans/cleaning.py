@@ -15,7 +15,7 @@ from tillcast.functions.numbers import parse_amount
 from tillcast.functions.text import before_first_comma
 from tillcast.operators.dedup import keep_first
 from tillcast.sources.exports import Exports
-from tillcast.session import fresh_output_path, output_path
+from tillcast.session import fresh_output_path, output_path, written_table
 from tillcast.sources.headers import prepare
 
 # Order statuses that are not sales: dropped by the order cleaner (exact text).
@@ -202,34 +202,27 @@ def latest_orders(raw_orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- query entry points
 
-def _written(table: DataFrame, name: str) -> DataFrame:
-    """Write a cleaned table into a new folder of this run and return it as read back."""
-    path = fresh_output_path(table.sparkSession, "tables", name)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def clean_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(clean_orders(Exports(spark, folder).order_headers), "orders")
+    return written_table(clean_orders(Exports(spark, folder).order_headers), "orders")
 
 
 def clean_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
-    return _written(clean_order_lines(ex.order_rows, clean_orders(ex.order_headers)), "first_order_lines")
+    return written_table(clean_order_lines(ex.order_rows, clean_orders(ex.order_headers)), "first_order_lines")
 
 
 def clean_order_lines_multi_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
-    return _written(clean_order_lines_multi(ex.order_rows, clean_orders(ex.order_headers)), "order_lines")
+    return written_table(clean_order_lines_multi(ex.order_rows, clean_orders(ex.order_headers)), "order_lines")
 
 
 def clean_products_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
-    return _written(clean_products(ex.product_export, ex.product_templates), "products")
+    return written_table(clean_products(ex.product_export, ex.product_templates), "products")
 
 
 def clean_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(clean_customers(Exports(spark, folder).contacts), "customers")
+    return written_table(clean_customers(Exports(spark, folder).contacts), "customers")
 
 
 CLEAN_TABLES = ("orders", "order_lines", "customers", "products")

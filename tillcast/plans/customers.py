@@ -116,15 +116,16 @@ def customer_features_line_grain(data: SalesData) -> DataFrame:
     return _measures(events, snapshot, products, F.countDistinct("order_reference"))
 
 
-def activity_score(features: DataFrame) -> DataFrame:
+def activity_score(features: DataFrame, *also: Column) -> DataFrame:
     """0-100: 60 % recency decay exp(-recency / 60) and 40 % log frequency relative
-    to the most frequent customer; rounded to 1 decimal, halves to even."""
+    to the most frequent customer; rounded to 1 decimal, halves to even.
+    ``also`` names further columns to return."""
     top = features.agg(F.max("frequency").alias("_top")).select(
         F.when(F.col("_top") > 0, F.col("_top")).otherwise(F.lit(1)).alias("_top"))
     raw = (0.6 * F.exp(-F.col("recency") / 60.0)
            + 0.4 * F.log1p(F.col("frequency")) / F.log1p(F.col("_top"))) * 100
     return (features.crossJoin(F.broadcast(top))
-            .select("customer", F.bround(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)), 1)
+            .select("customer", *also, F.bround(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)), 1)
                     .alias("activity_score")))
 
 
@@ -296,8 +297,7 @@ def customer_panel(monthly: DataFrame, horizon: int = 3) -> DataFrame:
 
 def activity_classification_metrics(features: DataFrame) -> DataFrame:
     """How well activity_score / 100 separates repeat buyers (frequency > 1)."""
-    pairs = (features.select("customer", (F.col("frequency") > 1).cast("int").alias("truth"))
-             .join(activity_score(features), "customer")
+    pairs = (activity_score(features, (F.col("frequency") > 1).cast("int").alias("truth"))
              .select("truth", (F.col("activity_score") / 100.0).alias("score")))
     return classification_metrics(pairs, "truth", "score")
 

@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_cos, month_sin
+from tillcast.functions.dates import epoch_micros, month_cos, month_sin
+from tillcast.functions.text import product_code
 from tillcast.operators.calendar import fill_month_gaps
+from tillcast.operators.dedup import keep_first
 from tillcast.operators.ranking import positions_in_order
 from tillcast.plans.base import SalesData
 from tillcast.plans.cleaning import clean_products
 from tillcast.session import cut_lineage
-from tillcast.sources.exports import Exports
+from tillcast.sources.exports import STOCK_LEVELS, Exports
 
 PANEL_COLUMNS = (
     "product_name", "month", "product_category", "units_sold", "revenue", "order_count",
@@ -168,52 +170,28 @@ def fast_slow_movers(monthly: DataFrame, share: float = 0.1) -> DataFrame:
     return ranked.select("product_name", "total_units", "units_rank", mover.alias("mover"))
 
 
-# Reference code in a line's product text: '[HWR-00042] Name' gives 'HWR-00042'.
-_PRODUCT_CODE = r"^\[([^\]]+)\]"
+def stockout_prevention(data: SalesData, products: DataFrame, stock_levels: DataFrame, days: int = 90) -> DataFrame:
+    """Warn of products whose stock runs out before a new delivery can arrive.
 
-
-def stockout_prevention(data: SalesData, products: DataFrame, recent_months: int = 3,
-                        baseline_months: int = 6) -> DataFrame:
-    """Warn of products likely to run short.
-
-    Per product code (from the line's '[CODE] Name' text), compares demand in the
-    latest ``recent_months`` with the monthly average of the ``baseline_months``
-    before, and measures the undelivered backlog and fill rate of recent lines.
-    risk_level: 'high' for an active product that fills under 80 % of recent
-    demand, or whose demand rose by half with a backlog open; 'medium' when
-    demand rose by a fifth or the fill rate is under 95 %; else 'low'.
+    Stock is the sum of each location's latest count; demand is the daily mean
+    of the last ``days`` days up to the latest count of all. Negative stock
+    covers no day. Without demand or a stock figure the cover is unknown (null).
     """
-    lines = (data.lines_with_orders("order_date")
-             .withColumn("internal_reference", F.regexp_extract("product", _PRODUCT_CODE, 1))
-             .filter(F.col("internal_reference") != "")
-             .withColumn("month", F.trunc(F.col("order_date").cast("date"), "MM")))
-    last = lines.agg(F.max("month").alias("_last"))
-    tagged = lines.crossJoin(F.broadcast(last)).withColumn(
-        "_age", F.months_between("_last", "month").cast("int"))
-    recent = F.col("_age") < recent_months
-    baseline = (F.col("_age") >= recent_months) & (F.col("_age") < recent_months + baseline_months)
-    per_product = tagged.groupBy("internal_reference").agg(
-        F.sum(F.when(recent, F.col("quantity")).otherwise(0.0)).alias("recent_units"),
-        (F.sum(F.when(baseline, F.col("quantity")).otherwise(0.0)) / baseline_months
-         ).alias("baseline_monthly_units"),
-        F.sum(F.when(recent, F.greatest(F.col("quantity") - F.col("delivery_quantity"), F.lit(0.0)))
-              .otherwise(0.0)).alias("open_backlog_units"),
-        F.sum(F.when(recent & (F.col("quantity") > 0), F.col("quantity"))).alias("_ordered"),
-        F.sum(F.when(recent & (F.col("quantity") > 0),
-                     F.least(F.col("delivery_quantity"), F.col("quantity")))).alias("_delivered"),
-        F.max("product_name").alias("product_name"))
-    ratio = F.try_divide(F.col("recent_units") / recent_months, F.col("baseline_monthly_units"))
-    fill = F.coalesce(F.try_divide(F.col("_delivered"), F.col("_ordered")), F.lit(1.0))
-    df = (per_product.join(products.select("internal_reference", "active"), "internal_reference", "left")
-          .withColumn("demand_ratio", ratio).withColumn("fill_rate", fill))
-    active = F.coalesce(F.col("active"), F.lit(True))
-    high = active & ((F.col("fill_rate") < 0.8)
-                     | ((F.col("demand_ratio") >= 1.5) & (F.col("open_backlog_units") > 0)))
-    medium = (F.col("demand_ratio") >= 1.2) | (F.col("fill_rate") < 0.95)
-    level = F.when(high, "high").when(medium, "medium").otherwise("low")
-    return df.select("internal_reference", "product_name", "active", "recent_units",
-                     "baseline_monthly_units", "demand_ratio", "open_backlog_units", "fill_rate",
-                     level.alias("risk_level"))
+    counts = keep_first(stock_levels, ["internal_reference", "location"],
+                        [-F.unix_date("snapshot_date"), -epoch_micros(F.col("recorded_on")), "on_hand", "lead_days"])
+    latest = stock_levels.agg(F.max("snapshot_date").alias("latest"))
+    age = F.datediff("latest", F.col("order_date").cast("date"))
+    sold = (data.lines_with_orders("order_date").crossJoin(F.broadcast(latest)).where((age >= 0) & (age < days))
+            .select(product_code(F.col("product")).alias("internal_reference"), F.lit(None).cast("double").alias("on_hand"),
+                    F.lit(None).cast("long").alias("lead_days"), "quantity"))
+    stocked = counts.select("internal_reference", "on_hand", "lead_days", F.lit(0.0).alias("quantity"))
+    demand = F.greatest(F.sum("quantity") / days, F.lit(0.0))
+    facts = stocked.unionByName(sold).groupBy("internal_reference").agg(
+        F.sum("on_hand").alias("on_hand"), F.max("lead_days").alias("lead_days"), demand.alias("daily_demand"))
+    cover = F.when(F.col("on_hand").isNotNull(), F.try_divide(F.greatest("on_hand", F.lit(0.0)), F.col("daily_demand")))
+    return (facts.withColumn("days_of_cover", cover)
+            .withColumn("at_risk", F.col("days_of_cover") < F.col("lead_days"))
+            .join(products.select("internal_reference", "active"), "internal_reference", "left"))
 
 
 # ---------------------------------------------------------------- query entry points
@@ -270,4 +248,4 @@ def fast_slow_movers_job(spark: SparkSession, folder: str) -> DataFrame:
 def stockout_prevention_job(spark: SparkSession, folder: str) -> DataFrame:
     ex = Exports(spark, folder)
     data = SalesData.from_exports(spark, folder)
-    return stockout_prevention(data, clean_products(ex.product_export, ex.product_templates))
+    return stockout_prevention(data, clean_products(ex.product_export, ex.product_templates), ex.read(STOCK_LEVELS))

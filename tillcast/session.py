@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session option naming the folder where jobs write their output tables and models.
 OUTPUT_DIR_OPTION = "spark.tillcast.output.dir"
@@ -51,6 +51,13 @@ def fresh_output_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def written_table(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` into a new folder of this run and return it as read back."""
+    path = fresh_output_path(table.sparkSession, "tables", name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     sc = spark.sparkContext

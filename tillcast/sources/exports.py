@@ -8,7 +8,7 @@ so a column keeps its type whatever the first rows look like.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (BooleanType, DoubleType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 ORDER_HEADERS = "order_headers"
@@ -16,13 +16,14 @@ ORDER_ROWS = "order_rows"
 CONTACTS = "contacts"
 PRODUCT_EXPORT = "product_export"
 PRODUCT_TEMPLATES = "product_templates"
+STOCK_LEVELS = "stock_levels"
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-# Declared raw types of the five exports, by raw field name.
+# Declared raw types of the exports, by raw field name.
 RAW_SCHEMAS: dict[str, StructType] = {
     ORDER_HEADERS: _schema(
         ("order_reference", StringType()), ("order_date", StringType()),
@@ -45,6 +46,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("internal_reference", StringType()), ("product_category", StringType()),
         ("name", StringType()), ("sales_price", DoubleType()), ("cost", DoubleType()),
         ("product_type", StringType()), ("unit", StringType())),
+    STOCK_LEVELS: _schema(
+        ("internal_reference", StringType()), ("location", StringType()), ("snapshot_date", DateType()),
+        ("on_hand", DoubleType()), ("lead_days", LongType()), ("recorded_on", TimestampNTZType())),
 }
 
 
@@ -75,7 +79,7 @@ def read_export(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
 
 
 class Exports:
-    """The five raw exports of one folder, read lazily and by name."""
+    """The raw exports of one folder, read lazily and by name."""
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
