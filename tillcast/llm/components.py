@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, spark: SparkSession) -> DataFrame:
     large task. Links of a node with itself count as a component of one; rows
     with a null end are ignored; an empty table gives an empty result.
     """
-    given = links.select(F.col("a").alias("node"), F.col("b").alias("other")).dropna()
+    # Links can be costly to find, and they are read twice.
+    given = cut_lineage(links.select(F.col("a").alias("node"), F.col("b").alias("other")).dropna(), spark)
     forest = cut_lineage(given.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
                          .distinct(), spark)
     before = None

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_components
 from tillcast.session import cut_lineage
 
-#: Four bits of a hash are counted in four 16-bit lanes of one number.
-_SPREAD, _LANES = 0x0000200040008001, 0x0001000100010001
+#: Every 16th bit of a hash is counted in a 16-bit lane of one number.
+_LANES = 0x0001000100010001
 #: Words of one line that a lane can count.
 MAX_COUNTED = 32_767
 #: Bits in which the SimHashes of two candidates may differ.
@@ -33,7 +33,7 @@ def _one_character_each(words: Column) -> Column:
 def _simhash(lanes: list[str], n_words: Column) -> Column:
     """Bit k is set if it is set in the hashes of more than half of the words."""
     bits = [F.when(F.shiftrightunsigned(lane, 16 * k).bitwiseAND(F.lit(0xFFFF)) * 2 > n_words,
-                   F.lit(1 << (4 * g + k) if 4 * g + k < 63 else -(1 << 63))).otherwise(F.lit(0))
+                   F.lit(1 << (g + 16 * k) if g + 16 * k < 63 else -(1 << 63))).otherwise(F.lit(0))
             for g, lane in enumerate(lanes) for k in range(4)]
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
@@ -48,8 +48,7 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
     counted = F.when(F.col("n") <= MAX_COUNTED, F.col("words")).otherwise(F.slice("words", 1, 1))
     hashes = worded.select("id", "row", "pos", "line", "n", F.explode(counted).alias("word")).withColumn("h", F.xxhash64("word"))
     lanes = [f"l{g}" for g in range(16)]
-    sums = [F.sum((F.shiftrightunsigned("h", 4 * g).bitwiseAND(F.lit(15)) * F.lit(_SPREAD)).bitwiseAND(F.lit(_LANES))).alias(lane)
-            for g, lane in enumerate(lanes)]
+    sums = [F.sum(F.shiftrightunsigned("h", g).bitwiseAND(F.lit(_LANES))).alias(lane) for g, lane in enumerate(lanes)]
     return (hashes.groupBy("id", "row", "pos", "line", "n").agg(*sums)
             .select("id", "row", "pos", "line", "n", _simhash(lanes, F.col("n")).alias("sim")))
 
@@ -90,8 +89,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     id_, text = F.col(id_col), F.col(text_col)
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), text.alias("text"),
-                        F.xxhash64(id_, text).alias("row"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(id_, text).alias("row"))
     rows = docs.select(id_.alias("id"), text.alias("text"), F.xxhash64(id_, text).alias("row"))
     lines = cut_lineage(_lines(rows, min_words), spark)
     distinct = cut_lineage(lines.groupBy("line").agg(
@@ -117,8 +115,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     gone = (lines.join(repeated, "line").where(F.struct("id", "row", "pos") != F.col("kept"))
             .groupBy("row").agg(F.collect_set("pos").alias("gone")))
 
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    cleaned = keyed.join(gone, "row", "left").select("doc", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left).alias("text"),
+    # The text is read from the whole row after the join, so that it is shuffled once.
+    whole = F.col("doc").getField(text_col)
+    left = F.array_join(F.filter(F.split(whole, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    cleaned = keyed.join(gone, "row", "left").select("doc", F.when(F.col("gone").isNull(), whole).otherwise(left).alias("text"),
                                                      F.col("gone").isNotNull().alias("cut"))
     if drop_emptied:
         cleaned = cleaned.where(~F.col("cut") | F.col("text").rlike(r"[^\s]"))
