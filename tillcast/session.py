@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,17 @@ def build_session(app_name: str = "tillcast", master: str | None = None,
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for written tables and models: the session option, else the warehouse."""
+    """Folder for written tables and models: the session option, else the warehouse.
+
+    On a cluster the default warehouse lies on each machine's own disk, where
+    other machines can't read what a task wrote; that is an error.
+    """
     root = spark.conf.get(OUTPUT_DIR_OPTION, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        unshared = root.removeprefix("file:").rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse")
+        if unshared and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_DIR_OPTION} or spark.sql.warehouse.dir to a folder that all machines share")
     return root.rstrip("/")
 
 
