@@ -98,3 +98,15 @@ def test_repeated_lines_stay_where_they_come_first(spark):
     assert found == {1: rows[0][1], 2: "Own words.", 4: "Own words.", 5: None, 6: "", 7: rows[6][1].split("\n")[0]}
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_of_nearly_equal_hashes_are_all_paired(spark):
+    hashes = [rng.getrandbits(64) for _ in range(60)]
+    hashes += [h ^ sum(1 << b for b in rng.sample(range(64), k % 4)) for k, h in enumerate(hashes * 3)]
+    rows = [(k, 20, h - (1 << 64) if h >> 63 else h, k if k % 5 else 0) for k, h in enumerate(hashes)]
+    found = line_dedup.sharing_blocks(spark.createDataFrame(rows, "line bigint, n int, sim bigint, group bigint")).collect()
+    pairs = {frozenset((r.a, r.b)) for r in found}
+    assert len(pairs) == len(found)
+    for (a, _, _, group), (b, _, _, other) in combinations(rows, 2):
+        differing = (hashes[a] ^ hashes[b]).bit_count()
+        assert (frozenset((a, b)) in pairs) == (group != other and differing <= 3)

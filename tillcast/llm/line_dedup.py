@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -15,8 +16,11 @@ from tillcast.session import cut_lineage
 _LANES = 0x0001000100010001
 #: Words of one line that a lane can count.
 MAX_COUNTED = 32_767
-#: Bits in which the SimHashes of two candidates may differ.
-MAX_DIFFERING = 12
+#: Bits in which the SimHashes of two lines may differ for their words to be compared. All pairs up to the first
+#: number are compared, and beyond it, where chance pairs would soon outnumber the copies, neighbours only.
+ALL_DIFFERING, MAX_DIFFERING = 3, 12
+#: A SimHash in five blocks of 12 or 13 bits; hashes that differ in up to three bits agree in two of them.
+_BLOCKS = [(1 << high) - (1 << low) for low, high in ((0, 13), (13, 26), (26, 39), (39, 52), (52, 64))]
 
 
 def _normal_words(line: Column) -> Column:
@@ -53,13 +57,18 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
             .select("id", "row", "pos", "line", "n", _simhash(lanes, F.col("n")).alias("sim")))
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs of lines whose SimHashes share a block of 16 bits and are neighbours in that block's order.
+def _alike(sim: str, other_sim: str, n: str, other_n: str, differing: int) -> Column:
+    """Whether two lines are near enough in SimHash and length for a comparison of their words."""
+    near = F.bit_count(F.col(sim).bitwiseXOR(F.col(other_sim))) <= differing
+    return near & (F.abs(F.col(n) - F.col(other_n)) * 5 <= F.greatest(n, other_n))
 
-    By the pigeonhole principle, hashes that differ in three bits share at
-    least one of four blocks. Each block has an order of its own that starts at
-    it, so neighbours share the longest stretch of bits, and a block that many
-    lines share costs no more than their number.
+
+def neighbours(distinct: DataFrame) -> DataFrame:
+    """Pairs (a, b) of alike lines that stand next to each other when SimHashes are sorted.
+
+    There are four orders, each starting at another 16 bits. The pairs string
+    the copies of a much varied line together, at a cost that grows with their
+    number and not with its square.
     """
     turned = [F.struct(F.lit(b).alias("b"), F.shiftleft("sim", 16 * b).bitwiseOR(
         F.shiftrightunsigned("sim", 64 - 16 * b) if b else F.lit(0)).alias("order")) for b in range(4)]
@@ -68,10 +77,41 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     me = F.struct("line", "n", "sim")
     before = filed.select("line", "n", "sim", F.array(F.lag(me, 1).over(in_block), F.lag(me, 2).over(in_block)).alias("before"))
     beside = before.select("line", "n", "sim", F.explode("before").alias("other"))
-    near = F.bit_count(F.col("sim").bitwiseXOR(F.col("other.sim"))) <= MAX_DIFFERING
-    sizes = F.abs(F.col("n") - F.col("other.n")) * 5 <= F.col("n")
-    return beside.where(near & sizes).select(F.least("line", "other.line").alias("a"),
-                                             F.greatest("line", "other.line").alias("b")).distinct()
+    return beside.where(_alike("sim", "other.sim", "n", "other.n", MAX_DIFFERING)).select(
+        F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b")).distinct()
+
+
+def sharing_blocks(grouped: DataFrame) -> DataFrame:
+    """All pairs (a, b) of lines from different groups whose SimHashes differ in up to three bits.
+
+    They are joined on the blocks that they share: by the pigeonhole principle
+    such hashes agree in two of five. ``group_a`` and ``group_b`` are the groups of the two lines; lines
+    that are in one group already are not paired again.
+    """
+    agreeing = [F.struct(F.lit(k).alias("k"), F.col("sim").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)).alias("bits"))
+                for k, mask in enumerate(x | y for x, y in combinations(_BLOCKS, 2))]
+    filed = (grouped.where(F.col("n") <= MAX_COUNTED).select("line", "n", "sim", "group", F.explode(F.array(*agreeing)).alias("at"))
+             .select("line", "n", "sim", "group", "at.k", "at.bits"))
+    other = filed.select("k", "bits", *[F.col(c).alias(f"other_{c}") for c in ("line", "n", "sim", "group")])
+    alike = _alike("sim", "other_sim", "n", "other_n", ALL_DIFFERING)
+    return (filed.join(other, ["k", "bits"]).where((F.col("group") < F.col("other_group")) & alike)
+            .select(F.col("line").alias("a"), F.col("other_line").alias("b"), F.col("group").alias("group_a"),
+                    F.col("other_group").alias("group_b")).distinct())
+
+
+def _verified(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` whose lines differ by few enough edits of words."""
+    spark = rows.sparkSession
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
+    # From a written table Spark knows the size, and sends a small one to the texts instead of shuffling them.
+    wanted = cut_lineage(wanted.select("line", "first.row", "first.pos"), spark)
+    texts = cut_lineage(rows.join(wanted, "row").select("line", _one_character_each(_normal_words(
+        F.get(F.split("text", "\n"), F.col("pos")))).alias("text")).dropDuplicates(["line"]), spark)
+    compared = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a")
+                .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b"))
+    # Beyond the number of edits allowed, levenshtein() stops early and returns -1.
+    allowed = f"cast(greatest(length(left), length(right)) * {1 - similarity} + 1e-9 as int)"
+    return compared.where(F.expr(f"levenshtein(left, right, {allowed}) >= 0")).select(*pairs.columns)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8,
@@ -80,7 +120,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines are compared by their words, without case, ASCII punctuation and digits;
     those that differ by edits of at most ``1 - similarity`` of their words
-    count as repeated too, as do chains of them. Lines under ``min_words`` words are
+    count as repeated too, as do chains of them, if their SimHashes differ in up
+    to three bits or lie next to each other when sorted. Lines under ``min_words`` words are
     left alone; lines of over 32,767 words are compared exactly only. A document
     that loses all its words this way is dropped unless ``drop_emptied`` is
     false. Texts that are null, empty or without repeated lines stay as they
@@ -96,20 +137,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.min(F.struct("id", "row", "pos")).alias("first"), F.count("*").alias("times"),
         F.min("sim").alias("sim"), F.min("n").alias("n")), spark)
 
-    pairs = cut_lineage(_candidates(distinct), spark)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
-    wanted = wanted.select("line", "first.row", "first.pos")
-    texts = cut_lineage(rows.join(wanted, "row").select("line", _one_character_each(_normal_words(
-        F.get(F.split("text", "\n"), F.col("pos")))).alias("text")).dropDuplicates(["line"]), spark)
-    compared = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a")
-                .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b"))
-    # Beyond the number of edits allowed, levenshtein() stops early and returns -1.
-    allowed = f"cast(greatest(length(left), length(right)) * {1 - similarity} + 1e-9 as int)"
-    links = compared.where(F.expr(f"levenshtein(left, right, {allowed}) >= 0")).select("a", "b")
-    groups = connected_components(links, spark)
-
-    grouped = distinct.join(groups, F.col("line") == F.col("node"), "left").select(
-        "line", "first", "times", F.coalesce("component", "line").alias("group"))
+    near = _verified(cut_lineage(neighbours(distinct), spark), distinct, rows, similarity)
+    strings = connected_components(near, spark)
+    strung = cut_lineage(distinct.join(strings, F.col("line") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("component", "line").alias("group")), spark)
+    across = _verified(cut_lineage(sharing_blocks(strung), spark), distinct, rows, similarity)
+    joined = connected_components(across.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), spark)
+    grouped = strung.join(joined, F.col("group") == F.col("node"), "left").select(
+        "line", "first", "times", F.coalesce("component", "group").alias("group"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("all")).where("all > 1")
     repeated = grouped.join(kept, "group").select("line", "kept")
     gone = (lines.join(repeated, "line").where(F.struct("id", "row", "pos") != F.col("kept"))
