@@ -14,7 +14,7 @@ from tillcast.functions.dates import epoch_micros, parse_order_date
 from tillcast.functions.numbers import parse_amount
 from tillcast.functions.text import before_first_comma
 from tillcast.operators.dedup import keep_first
-from tillcast.sources.exports import Exports
+from tillcast.sources.exports import ROW_NUMBER, Exports
 from tillcast.session import fresh_output_path, output_path, written_table
 from tillcast.sources.headers import prepare
 
@@ -135,7 +135,7 @@ def clean_products(raw_products: DataFrame, raw_templates: DataFrame) -> DataFra
     """Product master: the product export fully joined with the template export.
 
     In each export the earlier row per internal_reference wins (file position
-    in ``_file``/``_row`` when the reader provides it). Product fields come from
+    in ``_file``/``_row`` or ``file_row``). Product fields come from
     the product side only (null for template-only references); product_type and
     unit from the template side.
     """
@@ -143,9 +143,9 @@ def clean_products(raw_products: DataFrame, raw_templates: DataFrame) -> DataFra
     templates = prepare(raw_templates, "product_templates")
 
     def earliest(df: DataFrame, columns) -> DataFrame:
-        position = [c for c in ("_file", "_row") if c in df.columns]
+        position = [c for c in ("_file", "_row", ROW_NUMBER) if c in df.columns]
         if not position:
-            raise ValueError("file position columns _file/_row are required to keep the earlier row")
+            raise ValueError(f"a {ROW_NUMBER} column is required to keep the earlier row")
         kept = keep_first(df.select(*columns, *position), ["internal_reference"], position)
         return kept.select(*columns)
 

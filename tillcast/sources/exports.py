@@ -1,16 +1,20 @@
 """Raw ERP exports as the cleaning jobs receive them.
 
 Each export is one table in a folder: ``<folder>/<name>.parquet`` by default.
-CSV and JSON exports are read with the declared schema below, never inferred,
-so a column keeps its type whatever the first rows look like.
+CSV and JSON exports may carry their columns as labels (``Order Lines/Quantity``)
+and in any order. They get the types declared below, never inferred ones, so a
+column keeps its type whatever the first rows look like.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
+from tillcast.sources.headers import normalize_header
+
 ORDER_HEADERS = "order_headers"
 ORDER_ROWS = "order_rows"
 CONTACTS = "contacts"
@@ -52,6 +56,15 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 
+#: Optional column of CSV and JSON exports that says which of two rows came earlier.
+ROW_NUMBER = "file_row"
+
+# Quotes inside a field are doubled and white space counts. An empty field is null only without quotes,
+# so what stands for null must be a text that no export holds.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "nullValue": "\0", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
@@ -62,6 +75,9 @@ def read_export(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
 
     ``with_position`` adds ``_file`` and ``_row`` (the row's index inside its
     parquet file), for jobs whose rule is "the earlier row in the file wins".
+    CSV and JSON exports bring a ``file_row`` column for that. In these, a value
+    that does not fit its column's type is null. A CSV file is read by one task,
+    since its texts may hold line breaks: split large exports into several files.
     """
     path = export_path(folder, name, fmt)
     if fmt == "parquet":
@@ -70,12 +86,15 @@ def read_export(spark: SparkSession, folder: str, name: str, fmt: str = "parquet
             df = df.select("*", df["_metadata.file_path"].alias("_file"),
                            df["_metadata.row_index"].alias("_row"))
         return df
-    reader = spark.read.schema(RAW_SCHEMAS[name])
     if fmt == "csv":
-        return reader.option("header", "true").option("multiLine", "true").csv(path)
-    if fmt == "json":
-        return reader.json(path)
-    raise ValueError(f"unsupported export format: {fmt}")
+        texts = spark.read.options(**CSV_OPTIONS).csv(path)
+    elif fmt == "json":
+        texts = spark.read.option("primitivesAsString", True).json(path)
+    else:
+        raise ValueError(f"unsupported export format: {fmt}")
+    texts = texts.toDF(*[normalize_header(c) for c in texts.columns])
+    types = {f.name: f.dataType for f in RAW_SCHEMAS[name]} | {ROW_NUMBER: LongType()}
+    return texts.select(*[F.col(f"`{c}`").try_cast(types.get(c, StringType())).alias(c) for c in texts.columns])
 
 
 class Exports:
