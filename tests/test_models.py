@@ -34,7 +34,7 @@ def test_revenue_model_jobs(spark, src):
     assert len(imp) == 27 and abs(imp["importance"].sum() - 1) < 1e-9
     assert (imp["importance"] >= 0).all() and sorted(imp["rank"]) == list(range(1, 28))
     grid = revenue_model.revenue_grid_search_job(spark, src).toPandas()
-    assert len(grid) == 2 and sorted(grid["rank"]) == [1, 2]
+    assert len(grid) == 4 and sorted(grid["rank"]) == [1, 2, 3, 4]
 
 
 def test_product_model_jobs(spark, src):
@@ -57,6 +57,22 @@ def test_product_model_jobs(spark, src):
         product_model.product_demand_job(spark, src, "no such product, made up for the test")
 
 
+def test_demand_backtest_by_category(spark, src):
+    features = products.product_features_job(spark, src).toPandas()
+    test = features[features["month"].isin(sorted(features["month"].unique())[-3:])]
+    missed = (test["rolling_mean_3"].clip(lower=0) - test["units_sold"]).abs()
+    found = product_model.demand_backtest_job(spark, src).toPandas().set_index("product_category")
+    assert found.index.is_unique and found["test_rows"].sum() == len(test)
+    assert (found["model_error"].dropna() >= 0).all()
+    for category, rows in test.groupby("product_category", dropna=False):
+        got, sold = found.loc[category], rows["units_sold"].abs().sum()
+        assert got["test_rows"] == len(rows) and got["units_sold"] == pytest.approx(rows["units_sold"].sum())
+        assert got["rule_error"] == pytest.approx(missed[rows.index].sum() / sold if sold else float("nan"), nan_ok=True)
+    one_month = products.product_features_job(spark, src).where(f"month = '{test['month'].max()}'")
+    with pytest.raises(ValueError):
+        product_model.demand_backtest(one_month)
+
+
 def test_customer_models(spark, src):
     seg = customer_models.customer_segments_job(spark, src).toPandas()
     n = customers.customer_features_job(spark, src).count()

@@ -121,6 +121,31 @@ def predict_demand(features: DataFrame, model: PipelineModel, saved: list[str],
         F.greatest(F.col("prediction").cast("double"), F.lit(0.0)).alias("predicted_demand"))
 
 
+def demand_backtest(features: DataFrame, test_months: int = 3, params: dict = PRODUCT_COMPACT_GRID[-1]) -> DataFrame:
+    """Error of the rule-based and the model forecast per category over the latest months.
+
+    The model is trained on the months before them alone. An error is the sum
+    of absolute misses in units over the sum of absolute units sold, null where
+    nothing was sold.
+    """
+    data = cut_lineage(_inputs(features), features.sparkSession)
+    latest = data.select("month").distinct().orderBy(F.desc("month")).limit(test_months)
+    first_tested = latest.agg(F.min("month")).first()[0]
+    train = data.filter(F.col("month") < F.lit(first_tested))
+    if train.isEmpty():
+        raise ValueError(f"no product rows before the {test_months} months to test on")
+    model = fit(train, params, _NUMERIC_INPUTS, LABEL, CATEGORICAL)
+    tested = model.transform(data.filter(F.col("month") >= F.lit(first_tested)))
+
+    def error(forecast: str):
+        missed = F.abs(F.greatest(F.col(forecast), F.lit(0.0)) - F.col(LABEL))
+        return F.try_divide(F.sum(missed), F.sum(F.abs(LABEL)))
+
+    return tested.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sum(LABEL).cast("double").alias("units_sold"),
+        error("rolling_mean_3").alias("rule_error"), error("prediction").alias("model_error"))
+
+
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     return features_from_data(SalesData.from_exports(spark, folder))
 
@@ -143,6 +168,10 @@ def product_grid_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_grid_search(_features(spark, folder))
 
 
+def demand_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_backtest(_features(spark, folder))
+
+
 def product_demand_job(spark: SparkSession, folder: str, product_name: str | None = None) -> DataFrame:
     return _demand(spark, folder, product_name)[1]
 
