@@ -94,19 +94,34 @@ def test_repeated_lines_stay_where_they_come_first(spark):
             (7, f"{' '.join(prose(30))}\n{line}\n{line}"), (8, f"x\n{nearly}")]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id int, text string, gone string")
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert found.pop(8) in ("x", rows[7][1])
-    assert found == {1: rows[0][1], 2: "Own words.", 4: "Own words.", 5: None, 6: "", 7: rows[6][1].split("\n")[0]}
+    assert found == {1: rows[0][1], 2: "Own words.", 4: "Own words.", 5: None, 6: "", 7: rows[6][1].split("\n")[0], 8: "x"}
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_lines_of_nearly_equal_hashes_are_all_paired(spark):
-    hashes = [rng.getrandbits(64) for _ in range(60)]
-    hashes += [h ^ sum(1 << b for b in rng.sample(range(64), k % 4)) for k, h in enumerate(hashes * 3)]
-    rows = [(k, 20, h - (1 << 64) if h >> 63 else h, k if k % 5 else 0) for k, h in enumerate(hashes)]
-    found = line_dedup.sharing_blocks(spark.createDataFrame(rows, "line bigint, n int, sim bigint, group bigint")).collect()
-    pairs = {frozenset((r.a, r.b)) for r in found}
-    assert len(pairs) == len(found)
-    for (a, _, _, group), (b, _, _, other) in combinations(rows, 2):
-        differing = (hashes[a] ^ hashes[b]).bit_count()
-        assert (frozenset((a, b)) in pairs) == (group != other and differing <= 3)
+def test_all_near_copies_of_lines_go(spark):
+    rows = []
+    for n in [*range(8, 30), 60, 61]:
+        base = prose(n)
+        rows.append(base)
+        for _ in range(4):
+            copy = edited(base, n * 15 // 100 - 1)
+            at = rng.randrange(len(copy))
+            # The last edit replaces, drops or adds a word.
+            rows.append(copy[:at] + rng.choice([["replaced"], [], ["added", copy[at]]]) + copy[at + 1:])
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    group = list(range(len(rows)))
+    for a, b in combinations(range(len(rows)), 2):
+        if min(len(rows[a]), len(rows[b])) >= 8 and distance(rows[a], rows[b]) <= max(len(rows[a]), len(rows[b])) * 15 // 100:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id int, text string")
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).collect()} == set(group)

@@ -1,9 +1,13 @@
-"""Removal of lines that repeat across a corpus, exactly or nearly, by DataFrame operations only."""
+"""Removal of lines that repeat across a corpus, exactly or nearly, by DataFrame operations only.
 
-from __future__ import annotations
+Near copies are found by the runs of words that they share. One edit of a word
+changes at most as many runs as a run has words, so two lines that are alike
+enough keep some runs in common, however many other lines there are. Each line
+is filed under its rarest runs only, just as many that one of the common ones
+must be among them.
+"""
 
-from functools import reduce
-from itertools import combinations
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -12,15 +16,8 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import connected_components
 from tillcast.session import cut_lineage
 
-#: Every 16th bit of a hash is counted in a 16-bit lane of one number.
-_LANES = 0x0001000100010001
-#: Words of one line that a lane can count.
-MAX_COUNTED = 32_767
-#: Bits in which the SimHashes of two lines may differ for their words to be compared. All pairs up to the first
-#: number are compared, and beyond it, where chance pairs would soon outnumber the copies, neighbours only.
-ALL_DIFFERING, MAX_DIFFERING = 3, 12
-#: A SimHash in five blocks of 12 or 13 bits; hashes that differ in up to three bits agree in two of them.
-_BLOCKS = [(1 << high) - (1 << low) for low, high in ((0, 13), (13, 26), (26, 39), (39, 52), (52, 64))]
+#: Numbers of 64 bits in the filter that keeps most unshared runs from being shuffled.
+FILTER_SLOTS = 1 << 20
 
 
 def _normal_words(line: Column) -> Column:
@@ -28,89 +25,101 @@ def _normal_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[\x00-\x60\x7B-\x7F]+"), "")
 
 
-def _one_character_each(words: Column) -> Column:
-    """The words as one character each, so that an edit distance between such texts counts words."""
+def _two_bytes_each(words: Column) -> Column:
+    """The words as one UTF-16 character each, so that an edit distance between such texts counts words."""
     codes = F.transform(words, lambda w: F.hex(F.lit(0x4E00) + F.pmod(F.xxhash64(w), F.lit(20_000))))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+    return F.unhex(F.array_join(codes, ""))
+
 
+def _edits(n_words: str, similarity: float) -> str:
+    """SQL for the number of edits by which a line may differ from another one that is no longer."""
+    return f"cast({n_words} * {1 - similarity} + 1e-9 as int)"
 
-def _simhash(lanes: list[str], n_words: Column) -> Column:
-    """Bit k is set if it is set in the hashes of more than half of the words."""
-    bits = [F.when(F.shiftrightunsigned(lane, 16 * k).bitwiseAND(F.lit(0xFFFF)) * 2 > n_words,
-                   F.lit(1 << (g + 16 * k) if g + 16 * k < 63 else -(1 << 63))).otherwise(F.lit(0))
-            for g, lane in enumerate(lanes) for k in range(4)]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+def run_length(min_words: int, similarity: float) -> int:
+    """The longest runs of which alike lines of ``min_words`` words or more always share one.
+
+    ``k`` edits leave one of ``k + 1`` equal parts of a line as it was. The
+    parts are shortest in the shortest line, or where one more edit is allowed.
+    """
+    start, step = max(min_words, 1), int(1 / max(1 - similarity, 1e-3)) + 2
+    return min(n // (int(n * (1 - similarity) + 1e-9) + 1) for n in range(start, start + step))
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Place, hash and SimHash of each line that has enough words."""
+    """Place, hash and coded words of each line that has enough words."""
     split = rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     # Exploding a list of one or none filters without splitting a line into words twice.
     enough = F.filter(F.array(_normal_words(F.col("line"))), lambda w: F.size(w) >= min_words)
-    worded = (split.select("id", "row", "pos", F.explode(enough).alias("words"))
-              .select("id", "row", "pos", F.xxhash64("words").alias("line"), F.size("words").alias("n"), "words"))
-    counted = F.when(F.col("n") <= MAX_COUNTED, F.col("words")).otherwise(F.slice("words", 1, 1))
-    hashes = worded.select("id", "row", "pos", "line", "n", F.explode(counted).alias("word")).withColumn("h", F.xxhash64("word"))
-    lanes = [f"l{g}" for g in range(16)]
-    sums = [F.sum(F.shiftrightunsigned("h", g).bitwiseAND(F.lit(_LANES))).alias(lane) for g, lane in enumerate(lanes)]
-    return (hashes.groupBy("id", "row", "pos", "line", "n").agg(*sums)
-            .select("id", "row", "pos", "line", "n", _simhash(lanes, F.col("n")).alias("sim")))
+    return (split.select("id", "row", "pos", F.explode(enough).alias("words"))
+            .select("id", "row", "pos", F.xxhash64("words").alias("line"), _two_bytes_each(F.col("words")).alias("codes")))
 
 
-def _alike(sim: str, other_sim: str, n: str, other_n: str, differing: int) -> Column:
-    """Whether two lines are near enough in SimHash and length for a comparison of their words."""
-    near = F.bit_count(F.col(sim).bitwiseXOR(F.col(other_sim))) <= differing
-    return near & (F.abs(F.col(n) - F.col(other_n)) * 5 <= F.greatest(n, other_n))
+def rare_runs(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
+    """(line, n, run): the runs of ``length`` words under which each line of ``distinct`` (line, codes) is filed.
 
-
-def neighbours(distinct: DataFrame) -> DataFrame:
-    """Pairs (a, b) of alike lines that stand next to each other when SimHashes are sorted.
-
-    There are four orders, each starting at another 16 bits. The pairs string
-    the copies of a much varied line together, at a cost that grows with their
-    number and not with its square.
+    Any two alike lines have one of these in common. Lines without a possible partner are left out.
+    """
+    spark = distinct.sparkSession
+    n = (F.octet_length("codes") / 2).cast("int")
+    runs = F.array_distinct(F.transform(F.sequence(F.lit(0), n - length), lambda i: F.xxhash64(
+        F.substring(F.col("codes"), i * 2 + 1, F.lit(2 * length)))))
+    listed = distinct.select("line", n.alias("n"), runs.alias("runs")).select(
+        "line", "n", F.size("runs").alias("n_runs"), F.explode("runs").alias("run"))
+    shared = cut_lineage(listed.groupBy("run").agg(F.count("*").alias("times")).where("times > 1"), spark)
+    # Runs that a line may have for itself, whatever the length of the other line.
+    lost = F.expr(f"array_max(transform(sequence(n, cast(n / {similarity} as int) + 1), "
+                  f"m -> {length} * {_edits('m', similarity)} - (m - n)))")
+    of_line = W.partitionBy("line")
+    # A filter of bounded size: among very many shared runs it spares less, and the join decides in any case.
+    slot = F.shiftrightunsigned("run", 6).bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")
+    bit = F.expr("shiftleft(1L, cast(run & 63 as int))")
+    bits = shared.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    likely = listed.withColumn("slot", slot).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(bit) != 0)
+    placed = likely.join(shared, "run").select(
+        "line", "n", "n_runs", "run", F.count("*").over(of_line).alias("n_shared"),
+        F.row_number().over(of_line.orderBy("times", "run")).alias("place"))
+    return placed.where(F.col("place") + F.col("n_runs") - F.col("n_shared") <= lost + 1).select("line", "n", "run")
+
+
+def _of_like_length(n: str, other_n: str, similarity: float) -> Column:
+    return F.expr(f"abs({n} - {other_n}) <= {_edits(f'greatest({n}, {other_n})', similarity)}")
+
+
+def neighbours(filed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of lines that stand next to each other under a run, by length.
+
+    They string the copies of a much varied line together, at a cost that
+    grows with their number and not with its square.
     """
-    turned = [F.struct(F.lit(b).alias("b"), F.shiftleft("sim", 16 * b).bitwiseOR(
-        F.shiftrightunsigned("sim", 64 - 16 * b) if b else F.lit(0)).alias("order")) for b in range(4)]
-    filed = distinct.where(F.col("n") <= MAX_COUNTED).select("line", "n", "sim", F.explode(F.array(*turned)).alias("t"))
-    in_block = W.partitionBy("t.b", F.shiftrightunsigned("t.order", 48)).orderBy("t.order", "line")
-    me = F.struct("line", "n", "sim")
-    before = filed.select("line", "n", "sim", F.array(F.lag(me, 1).over(in_block), F.lag(me, 2).over(in_block)).alias("before"))
-    beside = before.select("line", "n", "sim", F.explode("before").alias("other"))
-    return beside.where(_alike("sim", "other.sim", "n", "other.n", MAX_DIFFERING)).select(
+    under_run, me = W.partitionBy("run").orderBy("n", "line"), F.struct("line", "n")
+    before = filed.select("line", "n", F.array(F.lag(me, 1).over(under_run), F.lag(me, 2).over(under_run)).alias("before"))
+    beside = before.select("line", "n", F.explode("before").alias("other"))
+    return beside.where(_of_like_length("n", "other.n", similarity)).select(
         F.least("line", "other.line").alias("a"), F.greatest("line", "other.line").alias("b")).distinct()
 
 
-def sharing_blocks(grouped: DataFrame) -> DataFrame:
-    """All pairs (a, b) of lines from different groups whose SimHashes differ in up to three bits.
+def sharing_runs(grouped: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of lines from different groups that are filed under the same run.
 
-    They are joined on the blocks that they share: by the pigeonhole principle
-    such hashes agree in two of five. ``group_a`` and ``group_b`` are the groups of the two lines; lines
-    that are in one group already are not paired again.
+    ``group_a`` and ``group_b`` are the groups of the two lines; lines that are
+    in one group already are not paired again.
     """
-    agreeing = [F.struct(F.lit(k).alias("k"), F.col("sim").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)).alias("bits"))
-                for k, mask in enumerate(x | y for x, y in combinations(_BLOCKS, 2))]
-    filed = (grouped.where(F.col("n") <= MAX_COUNTED).select("line", "n", "sim", "group", F.explode(F.array(*agreeing)).alias("at"))
-             .select("line", "n", "sim", "group", "at.k", "at.bits"))
-    other = filed.select("k", "bits", *[F.col(c).alias(f"other_{c}") for c in ("line", "n", "sim", "group")])
-    alike = _alike("sim", "other_sim", "n", "other_n", ALL_DIFFERING)
-    return (filed.join(other, ["k", "bits"]).where((F.col("group") < F.col("other_group")) & alike)
+    mixed = grouped.groupBy("run").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    filed = grouped.join(mixed.select("run"), "run")
+    other = filed.select("run", *[F.col(c).alias(f"other_{c}") for c in ("line", "n", "group")])
+    return (filed.join(other, "run").where((F.col("group") < F.col("other_group")) & _of_like_length("n", "other_n", similarity))
             .select(F.col("line").alias("a"), F.col("other_line").alias("b"), F.col("group").alias("group_a"),
                     F.col("other_group").alias("group_b")).distinct())
 
 
-def _verified(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` whose lines differ by few enough edits of words."""
-    spark = rows.sparkSession
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
-    # From a written table Spark knows the size, and sends a small one to the texts instead of shuffling them.
-    wanted = cut_lineage(wanted.select("line", "first.row", "first.pos"), spark)
-    texts = cut_lineage(rows.join(wanted, "row").select("line", _one_character_each(_normal_words(
-        F.get(F.split("text", "\n"), F.col("pos")))).alias("text")).dropDuplicates(["line"]), spark)
-    compared = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("left")), "a")
-                .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b"))
+    text = F.decode("codes", "UTF-16BE")
+    compared = (pairs.join(distinct.select(F.col("line").alias("a"), text.alias("left")), "a")
+                .join(distinct.select(F.col("line").alias("b"), text.alias("right")), "b"))
     # Beyond the number of edits allowed, levenshtein() stops early and returns -1.
-    allowed = f"cast(greatest(length(left), length(right)) * {1 - similarity} + 1e-9 as int)"
+    allowed = _edits("greatest(length(left), length(right))", similarity)
     return compared.where(F.expr(f"levenshtein(left, right, {allowed}) >= 0")).select(*pairs.columns)
 
 
@@ -120,11 +129,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines are compared by their words, without case, ASCII punctuation and digits;
     those that differ by edits of at most ``1 - similarity`` of their words
-    count as repeated too, as do chains of them, if their SimHashes differ in up
-    to three bits or lie next to each other when sorted. Lines under ``min_words`` words are
-    left alone; lines of over 32,767 words are compared exactly only. A document
-    that loses all its words this way is dropped unless ``drop_emptied`` is
-    false. Texts that are null, empty or without repeated lines stay as they
+    count as repeated too, as do chains of them. Lines under ``min_words`` words are
+    left alone. A document that loses all its words this way is dropped unless
+    ``drop_emptied`` is false. Texts that are null, empty or without repeated lines stay as they
     are, and so do all other columns, whatever their names. Rows that agree in
     id and text count as one place and keep the same lines.
     """
@@ -134,14 +141,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(id_.alias("id"), text.alias("text"), F.xxhash64(id_, text).alias("row"))
     lines = cut_lineage(_lines(rows, min_words), spark)
     distinct = cut_lineage(lines.groupBy("line").agg(
-        F.min(F.struct("id", "row", "pos")).alias("first"), F.count("*").alias("times"),
-        F.min("sim").alias("sim"), F.min("n").alias("n")), spark)
-
-    near = _verified(cut_lineage(neighbours(distinct), spark), distinct, rows, similarity)
-    strings = connected_components(near, spark)
-    strung = cut_lineage(distinct.join(strings, F.col("line") == F.col("node"), "left").select(
-        *distinct.columns, F.coalesce("component", "line").alias("group")), spark)
-    across = _verified(cut_lineage(sharing_blocks(strung), spark), distinct, rows, similarity)
+        F.min(F.struct("id", "row", "pos", "codes")).alias("first"), F.count("*").alias("times")).select(
+        "line", F.struct("first.id", "first.row", "first.pos").alias("first"), "times", "first.codes"), spark)
+
+    filed = cut_lineage(rare_runs(distinct, run_length(min_words, similarity), similarity), spark)
+    near = _verified(cut_lineage(neighbours(filed, similarity), spark), distinct, similarity)
+    strings = cut_lineage(connected_components(near, spark), spark)
+
+    def with_group(table: DataFrame) -> DataFrame:
+        return table.join(strings, F.col("line") == F.col("node"), "left").select(
+            *table.columns, F.coalesce("component", "line").alias("group"))
+
+    strung = with_group(distinct.select("line", "first", "times"))
+    across = _verified(cut_lineage(sharing_runs(cut_lineage(with_group(filed), spark), similarity), spark), distinct, similarity)
     joined = connected_components(across.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), spark)
     grouped = strung.join(joined, F.col("group") == F.col("node"), "left").select(
         "line", "first", "times", F.coalesce("component", "group").alias("group"))
