@@ -1,9 +1,10 @@
 """Log probabilities of texts under a unigram model of words and a small causal attention model of subwords.
 
-The attention model predicts the class of the next subword from those before
-it; how often a subword stands for its class comes from the counts of all
-training texts. Its weights are trained where the texts are: each task trains a
-copy on its share, and the copies are averaged.
+The attention model predicts the next subword from those before it, as a path of
+yes-no choices down a tree whose leaves are the subwords; frequent ones have short
+paths. Untrained choices follow the counts of all training texts. The weights are
+trained where the texts are: each task trains a copy on its share, and the copies
+are averaged.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tillcast.llm.byte_bpe import ByteBpe, sentencepiece_model
 from tillcast.llm.tokens import text_chunks, words
 from tillcast.session import cut_lineage
 
-CLASSES, SIZE = 64, 8
+SIZE = 8
 #: Inputs of a window; all but the first ``CONTEXT`` places are scored, so each subword is scored once.
 WINDOW, CONTEXT = 64, 16
 #: Words with more than this share of all tokens are sent to the executors: there can be no more than its inverse.
@@ -31,12 +32,59 @@ _MASK = np.where(np.arange(WINDOW) <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1
 Weights = dict[str, np.ndarray]
 
 
-def new_weights(class_share: np.ndarray, seed: int = 3) -> Weights:
+class Tree:
+    """Choices that lead to each subword: ``node[start[i]:start[i + 1]]`` and whether each one is a yes (1) or no (0)."""
+
+    def __init__(self, share: np.ndarray) -> None:
+        # Huffman's tree: leaves by weight and joined nodes in the order they are made are two sorted queues.
+        n = len(share)
+        order = np.argsort(share, kind="stable").tolist()
+        weight = [*share.tolist(), *[0.0] * (n - 1)]
+        parent, yes = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.int8)
+        odds = np.zeros(n - 1)
+        leaf, joined = 0, n
+        for new in range(n, 2 * n - 1):
+            pair = []
+            for _ in range(2):
+                if joined == new or (leaf < n and weight[order[leaf]] <= weight[joined]):
+                    pair.append(order[leaf])
+                    leaf += 1
+                else:
+                    pair.append(joined)
+                    joined += 1
+            no, one = pair
+            parent[no] = parent[one] = new
+            yes[one] = 1
+            weight[new] = weight[no] + weight[one]
+            odds[new - n] = np.log(weight[one] / weight[no])
+        self.odds = odds.astype(np.float32)
+        at, subword, nodes, choices, owners = np.arange(n), np.arange(n), [], [], []
+        while len(at):
+            owners.append(subword)
+            nodes.append(parent[at] - n)
+            choices.append(yes[at])
+            below = parent[at] != 2 * n - 2
+            at, subword = parent[at][below], subword[below]
+        owner = np.concatenate(owners)
+        by_owner = np.argsort(owner, kind="stable")
+        self.node, self.yes = np.concatenate(nodes)[by_owner], np.concatenate(choices)[by_owner].astype(np.float32)
+        self.start = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
+
+    def paths(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices on the way to the targets: the target's place in the list, the node, and the choice."""
+        lengths = self.start[targets + 1] - self.start[targets]
+        owner = np.repeat(np.arange(len(targets)), lengths)
+        at = np.arange(len(owner)) + np.repeat(self.start[targets] - (np.cumsum(lengths) - lengths), lengths)
+        return owner, self.node[at], self.yes[at]
+
+
+def new_weights(tree: Tree, seed: int = 3) -> Weights:
+    """``embed`` has a row for each subword, ``out`` and ``bias`` for each choice."""
     rng = np.random.default_rng(seed)
-    shapes = {"embed": (CLASSES, SIZE), "place": (WINDOW, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE),
-              "value": (SIZE, SIZE), "out": (SIZE, CLASSES)}
+    n = len(tree.odds)
+    shapes = {"embed": (n + 1, SIZE), "place": (WINDOW, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE)}
     weights = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
-    return weights | {"place": weights["place"] / 10, "bias": np.log(class_share).astype(np.float32)}
+    return weights | {"place": weights["place"] / 10, "out": np.zeros((n, SIZE), np.float32), "bias": tree.odds}
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,8 +97,8 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place, (place >= bounds[row][:, None]) & (place < bounds[row + 1][:, None]), row
 
 
-def forward(w: Weights, inputs: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Log probability of each class after each scored place, for a batch of windows."""
+def forward(w: Weights, tree: Tree, inputs: np.ndarray, valid: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Log probability of the target at each scored place that exists, for a batch of windows."""
     x = w["embed"][inputs] + w["place"]
     q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
     scores = q @ k.transpose(0, 2, 1) * np.float32(SIZE**-0.5) + _MASK + np.where(valid, np.float32(0), np.float32(-1e9))[:, None]
@@ -58,33 +106,44 @@ def forward(w: Weights, inputs: np.ndarray, valid: np.ndarray) -> tuple[np.ndarr
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=2, keepdims=True)
     h = x[:, CONTEXT:] + scores @ v
-    logits = h @ w["out"] + w["bias"]
-    logits -= logits.max(axis=2, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=2, keepdims=True))
-    return logits, (x, q, k, v, scores, h)
-
-
-def gradients(w: Weights, inputs: np.ndarray, valid: np.ndarray, targets: np.ndarray) -> Weights:
-    """Gradients of the mean negative log probability of the target classes."""
-    logits, (x, q, k, v, a, h) = forward(w, inputs, valid)
-    used = valid[:, CONTEXT:, None]
-    d = np.exp(logits)
-    np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], 2) - 1, 2)
-    d *= used / np.float32(max(used.sum(), 1))
-    dh = d @ w["out"].T
+    used = valid[:, CONTEXT:]
+    owner, node, yes = tree.paths(targets[used])
+    logits = np.einsum("ij,ij->i", h[used][owner], w["out"][node]) + w["bias"][node]
+    found = np.bincount(owner, -np.logaddexp(0, np.where(yes > 0, -logits, logits)), int(used.sum()))
+    return found, (x, q, k, v, scores, h, owner, node, yes, logits)
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[first], np.add.reduceat(values[order], first, axis=0) if len(first) else values[:0]
+
+
+def gradients(w: Weights, tree: Tree, inputs: np.ndarray, valid: np.ndarray,
+              targets: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    """Gradients of the mean negative log probability of the targets: the rows that have one, and its values."""
+    _, (x, q, k, v, a, h, owner, node, yes, logits) = forward(w, tree, inputs, valid, targets)
+    used = valid[:, CONTEXT:]
+    d = (1 / (1 + np.exp(-np.clip(logits, -60, 60))) - yes) / max(used.sum(), 1)
+    d = d.astype(h.dtype)
+    dh = np.zeros_like(h)
+    back = d[:, None] * w["out"][node]
+    dh[used] = np.stack([np.bincount(owner, back[:, i], int(used.sum())) for i in range(SIZE)], axis=1)
     da = dh @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(SIZE**-0.5)
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
     dx = dk @ w["key"].T + dv @ w["value"].T
     dx[:, CONTEXT:] += dh + dq @ w["query"].T
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, inputs, dx * valid[..., None])
 
     def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
 
-    return {"embed": embed, "place": dx.sum(axis=0), "query": product(x[:, CONTEXT:], dq), "key": product(x, dk),
-            "value": product(x, dv), "out": product(h, d), "bias": d.sum(axis=(0, 1))}
+    every = slice(None)
+    return {"embed": _summed(inputs.ravel(), (dx * valid[..., None]).reshape(-1, SIZE)), "place": (every, dx.sum(axis=0)),
+            "query": (every, product(x[:, CONTEXT:], dq)), "key": (every, product(x, dk)), "value": (every, product(x, dv)),
+            "out": _summed(node, d[:, None] * h[used][owner]), "bias": _summed(node, d)}
 
 
 class SubwordModel:
@@ -95,49 +154,39 @@ class SubwordModel:
         self.end = max(ranks.values()) + 1
         if counts is None:
             return
-        share = (counts + 0.5) / (counts + 0.5).sum()
-        order = np.argsort(-share, kind="stable")
-        # The most frequent half of the classes are single subwords; the others share the rest by equal weight.
-        self.class_of = np.zeros(len(share), np.int64)
-        rest = np.cumsum(share[order[CLASSES // 2:]])
-        self.class_of[order[:CLASSES // 2]] = np.arange(CLASSES // 2)
-        self.class_of[order[CLASSES // 2:]] = CLASSES // 2 + np.minimum((rest / rest[-1] * (CLASSES // 2)).astype(int), CLASSES // 2 - 1)
-        class_share = np.maximum(np.bincount(self.class_of, share, CLASSES), 1e-12)
-        self.within = np.log(share / class_share[self.class_of])
-        self.weights = weights or new_weights(class_share)
+        self.tree = Tree((counts + 0.5) / (counts + 0.5).sum())
+        self.weights = weights or new_weights(self.tree)
 
     def sequences(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         coded = [np.append(np.frombuffer(self._bpe.encode(text), "<u4"), self.end) for text in texts]
         return np.concatenate([*coded, np.zeros(0, np.int64)]).astype(np.int64), np.concatenate([[0], np.cumsum([len(c) for c in coded])]).astype(np.int64)
 
     def batches(self, ids: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple]:
-        classes = self.class_of[ids]
-        before = np.empty_like(classes)
-        before[1:] = classes[:-1]
-        before[bounds[:-1]] = self.class_of[self.end]
+        before = np.empty_like(ids)
+        before[1:] = ids[:-1]
+        before[bounds[:-1]] = self.end
         place, valid, row = windows(bounds)
         place = np.clip(place, 0, len(ids) - 1)
         for k in range(0, len(row), size):
             p = place[k:k + size]
-            yield before[p], valid[k:k + size], classes[p[:, CONTEXT:]], row[k:k + size]
+            yield before[p], valid[k:k + size], ids[p[:, CONTEXT:]], row[k:k + size]
 
     def log_probabilities(self, texts: list[str]) -> np.ndarray:
         """Natural log probability of each text."""
         ids, bounds = self.sequences(texts)
-        out = np.add.reduceat(self.within[ids], bounds[:-1]) if len(texts) else np.zeros(0)
+        out = np.zeros(len(texts))
         for inputs, valid, targets, row in self.batches(ids, bounds, 512):
-            logits, _ = forward(self.weights, inputs, valid)
-            found = np.take_along_axis(logits, targets[..., None], 2)[..., 0] * valid[:, CONTEXT:]
-            np.add.at(out, row, found.sum(axis=1, dtype=np.float64))
+            found, _ = forward(self.weights, self.tree, inputs, valid, targets)
+            out += np.bincount(np.repeat(row, valid[:, CONTEXT:].sum(axis=1)), found, len(texts))
         return out
 
     def train(self, texts: list[str], squares: Weights, rate: float = 0.1) -> int:
         """One pass of Adagrad over the texts; returns the number of windows."""
         n = 0
         for inputs, valid, targets, _ in self.batches(*self.sequences(texts), 64):
-            for name, g in gradients(self.weights, inputs, valid, targets).items():
-                squares[name] = squares.get(name, 1e-4) + g * g
-                self.weights[name] = self.weights[name] - rate * g / np.sqrt(squares[name])
+            for name, (at, g) in gradients(self.weights, self.tree, inputs, valid, targets).items():
+                squares[name][at] += g * g
+                self.weights[name][at] -= rate * g / np.sqrt(squares[name][at])
             n += len(inputs)
         return n
 
@@ -169,7 +218,8 @@ def fit_subwords(train: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray,
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             counts, weights = start.value
-            model, squares, n = SubwordModel(shared.value, counts, dict(weights)), {}, 0
+            model, n = SubwordModel(shared.value, counts, {k: w.copy() for k, w in weights.items()}), 0
+            squares = {k: np.full_like(w, 1e-4) for k, w in weights.items()}
             for _, texts in _texts(batches):
                 n += model.train(texts, squares)
             if n:
