@@ -25,8 +25,8 @@ SIZE = 8
 WINDOW, CONTEXT = 64, 16
 #: Words with more than this share of all tokens are sent to the executors: there can be no more than its inverse.
 FREQUENT = 1 / 2_000_000
-#: Each training round uses one in so many training texts, another part each time.
-ROUNDS, SHARE = 3, 16
+#: Each training round uses another part of the training texts; together they use all.
+ROUNDS = 3
 _MASK = np.where(np.arange(WINDOW) <= np.arange(CONTEXT, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 Weights = dict[str, np.ndarray]
@@ -227,7 +227,7 @@ def fit_subwords(train: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray,
                     [(model.weights[k].astype(np.float64) * n).tobytes() for k in weights], pa.binary()),
                     pa.array([n] * len(weights))], ["name", "total", "n"])
 
-        part = train.where(F.pmod(F.xxhash64("text"), F.lit(SHARE)) == number)
+        part = train.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
         sums, seen = {}, 0
         for row in part.mapInArrow(learn, "name string, total binary, n bigint").toLocalIterator():
             sums[row.name] = sums.get(row.name, 0) + np.frombuffer(row.total)
