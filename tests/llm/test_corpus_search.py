@@ -94,11 +94,17 @@ def test_repeated_lines_stay_where_they_come_first(spark):
             (7, f"{' '.join(prose(30))}\n{line}\n{line}"), (8, f"x\n{nearly}")]
     docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id int, text string, gone string")
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert found == {1: rows[0][1], 2: "Own words.", 4: "Own words.", 5: None, 6: "", 7: rows[6][1].split("\n")[0], 8: "x"}
+    assert found == {1: rows[0][1], 2: "Own words.", 5: None, 6: "", 7: rows[6][1].split("\n")[0], 8: "x"}
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_are_compared_exactly(spark):
+    rows = [(1, "All rights reserved.\nPage 1\n}"), (2, "Some text\n  ALL rights reserved.\nPage 2\n}"), (3, "All rights preserved.\n\n}")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "Some text\nPage 2\n}", 3: rows[2][1]}
+
+
 def test_all_near_copies_of_lines_go(spark):
     rows = []
     for n in [*range(8, 30), 60, 61]:

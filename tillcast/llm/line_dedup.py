@@ -47,12 +47,18 @@ def run_length(min_words: int, similarity: float) -> int:
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Place, hash and coded words of each line that has enough words."""
+    """Place and hash of each line with words, and its coded words if it has enough for near copies.
+
+    Shorter lines are told apart by all their characters but case and outer
+    white space, as a number may be all that differs between two of them.
+    """
     split = rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     # Exploding a list of one or none filters without splitting a line into words twice.
-    enough = F.filter(F.array(_normal_words(F.col("line"))), lambda w: F.size(w) >= min_words)
-    return (split.select("id", "row", "pos", F.explode(enough).alias("words"))
-            .select("id", "row", "pos", F.xxhash64("words").alias("line"), _two_bytes_each(F.col("words")).alias("codes")))
+    worded = F.filter(F.array(_normal_words(F.col("line"))), lambda w: F.size(w) > 0)
+    enough, short = F.size("words") >= min_words, F.lower(F.regexp_replace("line", r"^\s+|\s+$", ""))
+    return (split.select("id", "row", "pos", "line", F.explode(worded).alias("words"))
+            .select("id", "row", "pos", F.when(enough, F.xxhash64("words")).otherwise(F.xxhash64(short)).alias("line"),
+                    F.when(enough, _two_bytes_each(F.col("words"))).alias("codes")))
 
 
 def rare_runs(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
@@ -64,7 +70,7 @@ def rare_runs(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
     n = (F.octet_length("codes") / 2).cast("int")
     runs = F.array_distinct(F.transform(F.sequence(F.lit(0), n - length), lambda i: F.xxhash64(
         F.substring(F.col("codes"), i * 2 + 1, F.lit(2 * length)))))
-    listed = distinct.select("line", n.alias("n"), runs.alias("runs")).select(
+    listed = distinct.where("codes is not null").select("line", n.alias("n"), runs.alias("runs")).select(
         "line", "n", F.size("runs").alias("n_runs"), F.explode("runs").alias("run"))
     shared = cut_lineage(listed.groupBy("run").agg(F.count("*").alias("times")).where("times > 1"), spark)
     # Runs that a line may have for itself, whatever the length of the other line.
@@ -129,8 +135,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines are compared by their words, without case, ASCII punctuation and digits;
     those that differ by edits of at most ``1 - similarity`` of their words
-    count as repeated too, as do chains of them. Lines under ``min_words`` words are
-    left alone. A document that loses all its words this way is dropped unless
+    count as repeated too, as do chains of them. Lines under ``min_words`` words
+    count as repeated only if they are equal but for case and outer white space;
+    lines without words are left alone. A document that loses all its words this way is dropped unless
     ``drop_emptied`` is false. Texts that are null, empty or without repeated lines stay as they
     are, and so do all other columns, whatever their names. Rows that agree in
     id and text count as one place and keep the same lines.
