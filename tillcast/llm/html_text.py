@@ -36,6 +36,11 @@ _CLOSES = {tag: (frozenset(closed.split()), frozenset(limits.split())) for tags,
     (" ".join(sorted(BLOCKS - {"html", "body", "tr", "thead", "tbody", "tfoot", "caption"})), "p", "td th table button"),
 ) for tag in tags.split()}
 
+#: Parts of a table that hold no text themselves, and what may stand in them; browsers move all else before the table.
+TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
+_CELLS_AND_PARTS = TABLE_PARTS | {"td", "th", "caption"}
+IN_TABLE = frozenset("caption colgroup col thead tbody tfoot tr td th style script template".split())
+
 
 class Node:
     """An element; ``children`` are elements and texts."""
@@ -51,8 +56,7 @@ def _element(tag: str, attributes: str) -> Node:
     if not attributes.strip(" /\n\t"):
         return Node(tag, tag in UNSEEN)
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    hidden = (tag in UNSEEN or "hidden" in found or found.get("aria-hidden", "").lower() == "true"
-              or tag == "input" or bool(_HIDDEN_STYLE.search(found.get("style", ""))))
+    hidden = (tag in UNSEEN or "hidden" in found or tag == "input" or bool(_HIDDEN_STYLE.search(found.get("style", ""))))
     start = found.get("start", "")
     return Node(tag, hidden, int(start) if tag == "ol" and start.isascii() and start.isdigit() and len(start) < 9 else 1)
 
@@ -61,10 +65,21 @@ def parse(html: str) -> Node:
     """The page as a tree. Missing end tags are implied and stray ones are ignored."""
     root = Node("html")
     stack, at = [root], 0
+
+    def moved(child: Node | str) -> None:
+        """Add loose content of a table to what holds the table, before it."""
+        depth = max((k for k, node in enumerate(stack) if node.tag == "table"), default=0)
+        if depth:
+            stack[depth - 1].children.insert(-1, child)
+        else:
+            stack[-1].children.append(child)
+
     while at < len(html):
         m = _TOKEN.search(html, at)
         text = html[at:m.start() if m else len(html)]
-        if text:
+        if text and stack[-1].tag in TABLE_PARTS and unescape(text).strip(" \t\n\f\r"):
+            moved(unescape(text))
+        elif text:
             stack[-1].children.append(unescape(text))
         if not m:
             break
@@ -90,11 +105,25 @@ def parse(html: str) -> Node:
                 del stack[depth:]
         if stack[-1].tag == "head" and tag not in ("title", "meta", "link", "style", "script", "base", "noscript", "template"):
             stack.pop()
+        if tag in _CELLS_AND_PARTS:
+            # What was moved before the table ends where the table goes on.
+            depth = max((k for k, node in enumerate(stack) if node.tag in _CELLS_AND_PARTS), default=0)
+            if stack[depth].tag in TABLE_PARTS:
+                del stack[depth + 1:]
+                if tag == "table":
+                    # A table can't stand between the cells of another one, which ends here.
+                    del stack[max((k for k, node in enumerate(stack) if node.tag == "table"), default=len(stack)):]
         if tag in ("td", "th") and stack[-1].tag in ("table", "thead", "tbody", "tfoot"):
             stack[-1].children.append(Node("tr"))
             stack.append(stack[-1].children[-1])
         node = _element(tag, m[3])
-        stack[-1].children.append(node)
+        if stack[-1].tag in TABLE_PARTS and tag not in IN_TABLE:
+            if tag == "form":
+                # It is closed at once, so that the cells after it stay in their row.
+                continue
+            moved(node)
+        else:
+            stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>?", re.I).search(html, at)
             node.children.append(html[at:end.start() if end else len(html)])
