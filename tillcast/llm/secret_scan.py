@@ -66,8 +66,7 @@ class SecretScanner:
             word = bisect(near, end + self.reach) - 1
             if word < 0 or near[word] < start - self.reach or any(s < end and start < e for s, e, _ in known):
                 continue
-            mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-            if mixed and self.novelty(text, start, end) >= self.min_novelty:
+            if self.novelty(text, start, end) >= self.min_novelty:
                 out.append((start, end, "novel"))
         return out
 
