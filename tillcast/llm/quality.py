@@ -27,11 +27,12 @@ def _count(text: Column, characters: str) -> Column:
     return sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit(""))) for c in characters)
 
 
-def repeated_words(words: Column) -> Column:
+def repeated_words(words: Column, places: int = PLACES) -> Column:
     """Number of words inside runs of five words that the array holds twice or more.
 
-    Runs count as equal when 42 bits of their hashes are. Texts of over four
-    million words are beyond the counter.
+    Runs count as equal when 42 bits of their hashes are. Texts of more than
+    ``places`` runs, whose places don't fit into the other bits, are counted by
+    pairs of whole hash and place, which take longer to sort.
     """
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     runs = _bind(hashes, lambda h: F.transform(
@@ -46,12 +47,22 @@ def repeated_words(words: Column) -> Column:
             return (x.bitwiseXOR(y) < PLACES) & (x.bitwiseXOR(y) >= 0)
 
         again = _bind(placed, lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1))))
-        starts = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(F.lit(PLACES)).cast("int")))
+        return total(F.transform(again, lambda x: x.bitwiseAND(F.lit(PLACES)).cast("int")))
+
+    def covered_in_long(run_hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(run_hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        again = _bind(placed, lambda s: F.filter(s, lambda x, k: F.coalesce(x["h"] == F.get(s, k - 1)["h"], F.lit(False))
+                                                 | F.coalesce(x["h"] == F.get(s, k + 1)["h"], F.lit(False))))
+        return total(F.transform(again, lambda x: x["i"]))
+
+    def total(places_of_runs: Column) -> Column:
+        starts = F.sort_array(places_of_runs)
         start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
         return F.aggregate(starts, start, lambda a, i: F.struct(
             (a["n"] + i + WINDOW - F.greatest(a["end"], i)).alias("n"), (i + WINDOW).alias("end")), lambda a: a["n"])
 
-    counted = _bind(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
+    counted = _bind(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), F.when(
+        F.size(r) <= places, covered(r)).otherwise(covered_in_long(r))).otherwise(0))
     return F.when(F.size(words) >= WINDOW, counted).otherwise(0)
 
 
@@ -77,8 +88,7 @@ def assess_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Lines that fail a rule are taken out first. A document is kept if it has
     ``min_words`` words, at most ``max_repeated`` of them inside repeated runs
-    of five words, one word appears in no more than a third of all places, and
-    the lines left hold at least ``min_left`` of its characters.
+    of five words, and the lines left hold at least ``min_left`` of its characters.
 
     A null or empty text has no words and is rejected. Columns of ``docs``
     other than the two named ones are not read, so their names can't clash.
