@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import (byte_bpe, decontamination, html_text, language_mixture, line_dedup, lm_scoring, quality,
+from tillcast.llm import (byte_bpe, collocations, decontamination, html_text, language_mixture, line_dedup, lm_scoring, quality,
                           secret_scan, signature_join, toxicity)
 
 
@@ -102,3 +102,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scored = lm_scoring.score_texts(docs, _fold(5) != 1, _ranks(spark))
     return scored.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.find_collocations(_table(spark, folder, "documents"))
