@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import (byte_bpe, collocations, decontamination, html_text, language_mixture, line_dedup, lm_scoring, quality,
-                          secret_scan, signature_join, toxicity)
+from tillcast.llm import (byte_bpe, collocations, conversation_trie, decontamination, html_text, language_mixture, line_dedup,
+                          lm_scoring, quality, secret_scan, signature_join, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words attract each other most."""
     return collocations.find_collocations(_table(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The openings that conversations share, as a tree."""
+    return conversation_trie.shared_prefixes(_table(spark, folder, "conversations"))
