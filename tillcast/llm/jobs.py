@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import (byte_bpe, collocations, conversation_trie, decontamination, html_text, language_mixture, line_dedup,
-                          lm_scoring, quality, secret_scan, signature_join, toxicity)
+                          lm_scoring, passage_dedup, quality, secret_scan, signature_join, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +112,10 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """The openings that conversations share, as a tree."""
     return conversation_trie.shared_prefixes(_table(spark, folder, "conversations"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents hold."""
+    found = passage_dedup.drop_repeated_passages(_table(spark, folder, "documents"), with_kept=False)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
