@@ -112,8 +112,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, bits: int = bit_f
             .groupBy("lang", "run").agg(F.count("*").alias("n")))
     windows = (runs.select("lang", "n", F.split("run", " ").alias("run")).select("lang", "n", "run", F.posexplode("run").alias("at", "w1"))
                .select("lang", "n", "w1", *[F.coalesce(F.get("run", F.col("at") + i), F.lit("")).alias(f"w{i + 1}")
-                                            for i in range(1, LONGEST)])
-               .groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")))
+                                            for i in range(1, LONGEST)]))
     # A level of the rollup leaves later words null; a padded window counts at the levels of its own words.
     phrases = (windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("f"))
                .where((F.col("f") >= min_count) & F.col("w1").isNotNull())
