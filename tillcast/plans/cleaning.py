@@ -3,10 +3,15 @@
 Every job normalises headers, checks its required columns and that the export
 is not empty, then applies its row rules. Deduplication is an aggregation
 (``keep_first``), so it combines map-side and tolerates hot keys.
+
+The order and line cleaners take ``keys``: columns that part one table into
+independent exports, which are cleaned side by side as if each came alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,31 +52,31 @@ def status_kept(status) -> F.Column:
     return F.coalesce(~status.isin(*EXCLUDED_STATUSES), F.lit(True))
 
 
-def prepare_orders(raw_orders: DataFrame, check_empty: bool = True) -> DataFrame:
+def prepare_orders(raw_orders: DataFrame, check_empty: bool = True, keys: Sequence[str] = ()) -> DataFrame:
     """Normalised, validated order export with ``order_date`` parsed (raw text kept)."""
     df = _with_optional(prepare(raw_orders, "order_headers", check_empty), ["last_updated_on"])
-    return (df.select(*ORDER_COLUMNS)
+    return (df.select(*keys, *ORDER_COLUMNS)
             .withColumn("order_date_text", F.col("order_date"))
             .withColumn("order_date", parse_order_date(F.col("order_date"))))
 
 
-def keep_earliest_export(df: DataFrame) -> DataFrame:
+def keep_earliest_export(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per order_reference the earliest export: smallest (last_updated_on, order_date,
     total text, customer, status), nulls first."""
-    return keep_first(df, ["order_reference"],
+    return keep_first(df, [*keys, "order_reference"],
                       ["last_updated_on", "order_date", "total", "customer", "status",
                        "untaxed_amount", "order_date_text"])
 
 
-def finish_orders(df: DataFrame) -> DataFrame:
+def finish_orders(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Convert the kept rows: amount text to number, status filter, company name."""
     return (df.withColumn("total", parse_amount(F.col("total")))
             .filter(status_kept(F.col("status")))
             .withColumn("customer", before_first_comma(F.col("customer")))
-            .select(*ORDER_COLUMNS))
+            .select(*keys, *ORDER_COLUMNS))
 
 
-def clean_orders(raw_orders: DataFrame) -> DataFrame:
+def clean_orders(raw_orders: DataFrame, keys: Sequence[str] = (), check_empty: bool = True) -> DataFrame:
     """One typed row per valid sales order.
 
     Rows without a parseable date, a reference or a total are dropped; per
@@ -79,15 +84,15 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     cancelled orders and quotations are dropped (null status is kept); the
     customer becomes the company part of 'Company, Contact'.
     """
-    df = prepare_orders(raw_orders)
+    df = prepare_orders(raw_orders, check_empty, keys)
     df = df.filter(F.col("order_date").isNotNull() & F.col("order_reference").isNotNull()
                    & F.col("total").isNotNull())
-    return finish_orders(keep_earliest_export(df))
+    return finish_orders(keep_earliest_export(df, keys), keys)
 
 
-def prepare_lines(raw_lines: DataFrame, check_empty: bool = True) -> DataFrame:
+def prepare_lines(raw_lines: DataFrame, check_empty: bool = True, keys: Sequence[str] = ()) -> DataFrame:
     df = prepare(raw_lines, "order_rows", check_empty)
-    return _with_optional(df, ["product_name", "product_category"]).select(*LINE_COLUMNS)
+    return _with_optional(df, ["product_name", "product_category"]).select(*keys, *LINE_COLUMNS)
 
 
 def _line_usable(df: DataFrame) -> DataFrame:
@@ -111,7 +116,8 @@ def clean_order_lines(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS))
 
 
-def clean_order_lines_multi(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
+def clean_order_lines_multi(raw_lines: DataFrame, orders: DataFrame, keys: Sequence[str] = (),
+                            check_empty: bool = True) -> DataFrame:
     """Line cleaning that keeps every distinct line of an order.
 
     Per (order_reference, order_lines) the smallest (quantity, subtotal,
@@ -121,14 +127,14 @@ def clean_order_lines_multi(raw_lines: DataFrame, orders: DataFrame) -> DataFram
     by order_reference once: the dedup and the join with the orders both use
     that partitioning, so the line table is shuffled a single time.
     """
-    df = prepare_lines(raw_lines).filter(F.col("order_reference").isNotNull())
-    df = df.repartition("order_reference")
-    kept = keep_first(df, ["order_reference", "order_lines"],
+    df = prepare_lines(raw_lines, check_empty, keys).filter(F.col("order_reference").isNotNull())
+    df = df.repartition(*keys, "order_reference")
+    kept = keep_first(df, [*keys, "order_reference", "order_lines"],
                       ["quantity", "subtotal", "product", "product_name", "product_category",
                        "delivery_quantity", "unit_price", "discount"])
     return (_line_usable(kept)
-            .join(orders.select("order_reference"), "order_reference", "left_semi")
-            .select(*LINE_COLUMNS))
+            .join(orders.select(*keys, "order_reference"), [*keys, "order_reference"], "left_semi")
+            .select(*keys, *LINE_COLUMNS))
 
 
 def clean_products(raw_products: DataFrame, raw_templates: DataFrame) -> DataFrame:

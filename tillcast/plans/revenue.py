@@ -5,10 +5,15 @@ Monthly frames are aggregates: their size is bounded by the calendar (months
 in the data span), whatever the number of orders. Windows over them are
 ordered by month without partitioning, which is safe only because of that
 bound; every step before runs fully distributed.
+
+Where a function takes ``keys``, these columns part the rows into independent
+series (several companies, requests or dates to forecast from), built side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,17 +36,17 @@ REVENUE_FEATURE_COLUMNS = (
 HISTORY_TYPE = "array<struct<month_end:date,revenue:double>>"
 
 
-def monthly_order_facts(orders: DataFrame) -> DataFrame:
+def monthly_order_facts(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per calendar month from the first to the last order month: revenue, orders
     and distinct customers (0 for months without orders).
 
     One aggregation feeds both the revenue series and the order metrics, so a
     plan that uses both runs it once (the identical exchange is reused).
     """
-    facts = (orders.groupBy(F.last_day("order_date").alias("month_end"))
+    facts = (orders.groupBy(*keys, F.last_day("order_date").alias("month_end"))
              .agg(F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("order_count"),
                   F.countDistinct("customer").alias("active_customers")))
-    return fill_month_gaps(facts, [], "month_end",
+    return fill_month_gaps(facts, keys, "month_end",
                            {"revenue": F.lit(0.0), "order_count": F.lit(0),
                             "active_customers": F.lit(0)}, label="end")
 
@@ -51,17 +56,17 @@ def revenue_monthly(orders: DataFrame) -> DataFrame:
     return monthly_order_facts(orders).select("month_end", "revenue")
 
 
-def monthly_sales(data: SalesData) -> DataFrame:
+def monthly_sales(data: SalesData, keys: Sequence[str] = ()) -> DataFrame:
     """One row per calendar month: revenue, orders, distinct customers, distinct
     products and units. Revenue and the business metrics come from one frame,
     so the feature frame needs a single pass over the orders."""
     orders = data.orders.withColumn("month_end", F.last_day("order_date"))
-    spine = monthly_order_facts(data.orders)
-    per_line = (data.lines.join(orders.select("order_reference", "month_end"), "order_reference")
-                .groupBy("month_end").agg(F.countDistinct("product_name").alias("unique_products"),
+    spine = monthly_order_facts(data.orders, keys)
+    per_line = (data.lines.join(orders.select(*keys, "order_reference", "month_end"), [*keys, "order_reference"])
+                .groupBy(*keys, "month_end").agg(F.countDistinct("product_name").alias("unique_products"),
                                           F.sum("quantity").alias("units")))
-    return (spine.join(per_line, "month_end", "left")
-            .select("month_end", "revenue",
+    return (spine.join(per_line, [*keys, "month_end"], "left")
+            .select(*keys, "month_end", "revenue",
                     F.col("order_count").cast("bigint").alias("order_count"),
                     F.col("active_customers").cast("bigint").alias("active_customers"),
                     F.coalesce("unique_products", F.lit(0)).cast("bigint").alias("unique_products"),
@@ -78,11 +83,11 @@ def revenue_features(monthly: DataFrame, business: DataFrame) -> DataFrame:
     return features_from_sales(monthly.join(business, "month_end"))
 
 
-def features_from_sales(df: DataFrame) -> DataFrame:
+def features_from_sales(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Monthly feature frame: calendar terms, revenue lags and rolling statistics
     (window including the current month, full windows only) and lagged business
     metrics; months with any null feature are dropped."""
-    w = Window.orderBy("month_end")
+    w = Window.partitionBy(*keys).orderBy("month_end")
     cols = {
         "month": F.month("month_end"), "quarter": F.quarter("month_end"),
         "year": F.year("month_end"),
@@ -103,25 +108,31 @@ def features_from_sales(df: DataFrame) -> DataFrame:
             cols[f"{m}_lag_{k}"] = F.lag(m, k).over(w)
         cols[f"avg_order_value_lag_{k}"] = safe_ratio(F.lag("revenue", k).over(w),
                                                       F.lag("order_count", k).over(w))
-    out = df.select("month_end", "revenue", *[c.alias(n) for n, c in cols.items()])
-    return out.select("month_end", "revenue", *REVENUE_FEATURE_COLUMNS).na.drop("any")
+    out = df.select(*keys, "month_end", "revenue", *[c.alias(n) for n, c in cols.items()])
+    return out.select(*keys, "month_end", "revenue", *REVENUE_FEATURE_COLUMNS).na.drop("any")
 
 
-def _history(features: DataFrame) -> DataFrame:
-    """One row holding the (month_end, revenue) history array, sorted by month."""
-    return features.agg(F.sort_array(F.collect_list(F.struct(
+def _history(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per series with its (month_end, revenue) history array, sorted by month."""
+    return features.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
         F.col("month_end").cast("date").alias("month_end"),
         F.col("revenue").cast("double").alias("revenue")))).cast(HISTORY_TYPE).alias("history"))
 
 
-def _business_history(business: DataFrame) -> DataFrame:
-    return business.agg(F.sort_array(F.collect_list(F.struct(
+def _business_history(business: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return business.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
         "month_end", *BUSINESS_METRICS))).alias("business"))
 
 
+def forecast_state(features: DataFrame, business: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """What a forecast starts from: one row per series with its ``history`` and ``business`` arrays."""
+    history, metrics = _history(features, keys), _business_history(business, keys)
+    return history.join(metrics, list(keys)) if keys else history.crossJoin(metrics)
+
+
 def build_forecast_row(features: DataFrame, business: DataFrame) -> DataFrame:
     """The feature row of the month after the feature history, with fallbacks for missing lags."""
-    state = _history(features).crossJoin(_business_history(business))
+    state = forecast_state(features, business)
     row = state.select(forecast_row(F.col("history"), F.col("business")).alias("r")).select("r.*")
     return row.select("month_end", *[F.col(c).cast("double") if "_lag_" in c and
                                      c.split("_lag_")[0] in BUSINESS_METRICS else F.col(c)
@@ -135,10 +146,14 @@ def rolling_mean_rule(row):
 
 def revenue_forecast_naive(features: DataFrame, months: int = 12) -> DataFrame:
     """Recursive forecast with the rolling-mean rule standing in for the model."""
-    state = _history(features).filter(F.size("history") > 0)
-    steps = state.select(F.explode(recursive_forecast(F.col("history"), months,
+    return naive_forecasts(_history(features).filter(F.size("history") > 0), months)
+
+
+def naive_forecasts(state: DataFrame, months: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The rolling-mean rule's forecast for every row's ``history``."""
+    steps = state.select(*keys, F.explode(recursive_forecast(F.col("history"), months,
                                                       rolling_mean_rule)).alias("s"))
-    return steps.select(year_month_text(F.col("s.month_end")).alias("forecast_month"),
+    return steps.select(*keys, year_month_text(F.col("s.month_end")).alias("forecast_month"),
                         F.col("s.horizon_step").alias("horizon_step"),
                         F.col("s.predicted_revenue").alias("predicted_revenue"))
 
@@ -159,12 +174,7 @@ def category_revenue_forecast_naive(data: SalesData, months: int = 6) -> DataFra
     state = series.groupBy("product_category").agg(F.sort_array(F.collect_list(F.struct(
         F.col("month_end").alias("month_end"), F.col("revenue").alias("revenue"))))
         .cast(HISTORY_TYPE).alias("history"))
-    steps = state.select("product_category", F.explode(recursive_forecast(
-        F.col("history"), months, rolling_mean_rule)).alias("s"))
-    return steps.select("product_category",
-                        year_month_text(F.col("s.month_end")).alias("forecast_month"),
-                        F.col("s.horizon_step").alias("horizon_step"),
-                        F.col("s.predicted_revenue").alias("predicted_revenue"))
+    return naive_forecasts(state, months, ["product_category"])
 
 
 def revenue_holdout(features: DataFrame, test_months: int = 3, min_rows: int = 12) -> DataFrame:
