@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillcast.operators.ranking import with_prefix_sums
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
@@ -18,13 +20,12 @@ def exact_median(df: DataFrame, column: str) -> DataFrame:
     for an even count).
 
     Values are first reduced to (value, count) pairs by a partially aggregated
-    group-by, so only the distinct values are ordered, never all rows.
+    group-by, and their counts summed over range partitions, so no task orders them all.
     """
     counts = (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v"))
               .agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.select("_v", "_c", F.sum("_c").over(running).alias("_upto"),
-                        F.sum("_c").over(Window.partitionBy(F.lit(0))).alias("_n"))
+    running = with_prefix_sums(counts, ["_v"], {"_upto": "_c"})
+    cum = running.crossJoin(F.broadcast(running.agg(F.max("_upto").alias("_n"))))
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.ceil((F.col("_n") - 1) / 2)
     # position p (0-based) lies in a value's run when upto - c <= p < upto

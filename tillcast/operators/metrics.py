@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.ranking import with_prefix_sums
+
 
 def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """MAE, RMSE, R squared and MAPE of ``prediction`` against ``label``; no row when empty.
@@ -42,7 +44,7 @@ def classification_metrics(df: DataFrame, label: str, score: str) -> DataFrame:
     the labels hold one class only. Other measures are 0 on a zero denominator.
 
     AUC is a rank statistic computed on scores grouped first (one row per
-    distinct score), so the global ordering runs over distinct scores, not rows.
+    distinct score) and summed over range partitions of them, so no task orders them all.
     """
     y, s = F.col(label).cast("int"), F.col(score).cast("double")
     flags = df.agg(F.max(((s > 0) & (s < 1)).cast("int")).alias("_soft"))
@@ -63,8 +65,7 @@ def classification_metrics(df: DataFrame, label: str, score: str) -> DataFrame:
     # negatives with a lower score and ties with those at its score (half).
     by_score = scored.groupBy("_s").agg(F.sum(F.col("_y")).alias("p"),
                                         F.sum(1 - F.col("_y")).alias("q"))
-    w = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    auc_parts = by_score.withColumn("_below", F.coalesce(F.sum("q").over(w), F.lit(0)))
+    auc_parts = with_prefix_sums(by_score, ["_s"], {"_upto": "q"}).withColumn("_below", F.col("_upto") - F.col("q"))
     auc_sum = auc_parts.agg(F.sum(F.col("p") * (F.col("_below") + F.col("q") / 2.0)).alias("_u"))
     out = counts.crossJoin(auc_sum)
     neg = F.col("n") - F.col("pos")
