@@ -32,6 +32,9 @@ LINE_COLUMNS = ("order_lines", "order_reference", "product", "product_name", "pr
                 "quantity", "delivery_quantity", "unit_price", "subtotal", "discount")
 PRODUCT_COLUMNS = ("internal_reference", "name", "cost", "sales_price", "product_category",
                    "active", "product_type", "unit")
+# Which row of an order or a line is kept: the smallest by these columns, nulls first.
+EARLIEST_EXPORT = ("last_updated_on", "order_date", "total", "customer", "status", "untaxed_amount", "order_date_text")
+LINE_ORDER = ("quantity", "subtotal", "product", "product_name", "product_category", "delivery_quantity", "unit_price", "discount")
 CUSTOMER_COLUMNS = ("display_name", "country", "company_name")
 
 _OPTIONAL_TYPES = {
@@ -60,12 +63,15 @@ def prepare_orders(raw_orders: DataFrame, check_empty: bool = True, keys: Sequen
             .withColumn("order_date", parse_order_date(F.col("order_date"))))
 
 
+def with_order_facts(prepared: DataFrame) -> DataFrame:
+    """Prepared rows that have a parseable date, a reference and a total."""
+    return prepared.na.drop(subset=["order_date", "order_reference", "total"])
+
+
 def keep_earliest_export(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per order_reference the earliest export: smallest (last_updated_on, order_date,
     total text, customer, status), nulls first."""
-    return keep_first(df, [*keys, "order_reference"],
-                      ["last_updated_on", "order_date", "total", "customer", "status",
-                       "untaxed_amount", "order_date_text"])
+    return keep_first(df, [*keys, "order_reference"], EARLIEST_EXPORT)
 
 
 def finish_orders(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -84,9 +90,7 @@ def clean_orders(raw_orders: DataFrame, keys: Sequence[str] = (), check_empty: b
     cancelled orders and quotations are dropped (null status is kept); the
     customer becomes the company part of 'Company, Contact'.
     """
-    df = prepare_orders(raw_orders, check_empty, keys)
-    df = df.filter(F.col("order_date").isNotNull() & F.col("order_reference").isNotNull()
-                   & F.col("total").isNotNull())
+    df = with_order_facts(prepare_orders(raw_orders, check_empty, keys))
     return finish_orders(keep_earliest_export(df, keys), keys)
 
 
@@ -129,9 +133,11 @@ def clean_order_lines_multi(raw_lines: DataFrame, orders: DataFrame, keys: Seque
     """
     df = prepare_lines(raw_lines, check_empty, keys).filter(F.col("order_reference").isNotNull())
     df = df.repartition(*keys, "order_reference")
-    kept = keep_first(df, [*keys, "order_reference", "order_lines"],
-                      ["quantity", "subtotal", "product", "product_name", "product_category",
-                       "delivery_quantity", "unit_price", "discount"])
+    return lines_of_orders(keep_first(df, [*keys, "order_reference", "order_lines"], LINE_ORDER), orders, keys)
+
+
+def lines_of_orders(kept: DataFrame, orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated lines that are usable and belong to a cleaned order."""
     return (_line_usable(kept)
             .join(orders.select(*keys, "order_reference"), [*keys, "order_reference"], "left_semi")
             .select(*keys, *LINE_COLUMNS))
@@ -178,15 +184,10 @@ def clean_customers(raw_contacts: DataFrame) -> DataFrame:
     return keep_first(df, ["company_name"], ["display_name", "country"]).select(*CUSTOMER_COLUMNS)
 
 
-def pick_latest(prepared: DataFrame) -> DataFrame:
-    """Per order_reference the latest export (prepared rows, raw texts kept).
-
-    Ties on last_updated_on go to the smallest (order_date text, total text,
-    customer, status), nulls first.
-    """
-    return keep_first(prepared, ["order_reference"],
-                      [-epoch_micros(F.col("last_updated_on")), "order_date_text", "total",
-                       "customer", "status", "untaxed_amount"])
+def latest_export() -> list:
+    """The latest export of an order comes first; ties go to the smallest (order_date text,
+    total text, customer, status), nulls first."""
+    return [-epoch_micros(F.col("last_updated_on")), "order_date_text", "total", "customer", "status", "untaxed_amount"]
 
 
 def convert_latest(picked: DataFrame) -> DataFrame:
@@ -196,16 +197,6 @@ def convert_latest(picked: DataFrame) -> DataFrame:
             .select(*ORDER_COLUMNS))
 
 
-def latest_orders(raw_orders: DataFrame) -> DataFrame:
-    """Current state of every order: the latest export per order_reference wins.
-
-    No status filter and no date or total filter: a later cancellation
-    replaces the sales order; bad dates and totals stay null.
-    """
-    df = prepare_orders(raw_orders, check_empty=False).filter(F.col("order_reference").isNotNull())
-    return convert_latest(pick_latest(df))
-
-
 # ---------------------------------------------------------------- query entry points
 
 def clean_orders_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,14 +259,6 @@ def clean_all_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean_all(Exports(spark, folder), output_path(spark, "tables"))
 
 
-def orders_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    from tillcast.streaming.upsert import CurrentOrders
-
-    table = CurrentOrders(spark, fresh_output_path(spark, "state", "orders_current"))
-    table.merge(Exports(spark, folder).order_headers, batch=0)
-    return table.current()
-
-
 def records_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned orders as JSON records and return them as read back."""
     from tillcast.sources.records import read_records, write_records
