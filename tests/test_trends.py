@@ -23,7 +23,7 @@ def orders(spark):
 
 def test_cohort_retention_has_every_month(orders):
     rows = sorted(tuple(r) for r in cohort_retention(orders).collect())
-    assert rows == [(date(2024, 1, 1), n, 2, active, active / 2) for n, active in enumerate([2, 0, 1, 0])]
+    assert rows == [(date(2024, 1, 1), n, 2, active, active / 2) for n, active in enumerate([2, 0, 1])]
 
 
 def test_category_shares(spark, orders):

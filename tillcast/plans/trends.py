@@ -15,8 +15,8 @@ from tillcast.sources.exports import Exports
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Share of the customers who first bought in a month that buy again N months later.
 
-    Every cohort has a row for each month up to the latest order, also those
-    in which none of its customers bought.
+    Every cohort has a row for each month up to the latest order of any known
+    customer, also those in which none of its own customers bought.
     """
     months = (orders.where(F.col("customer").isNotNull())
               .select("customer", F.trunc(F.col("order_date").cast("date"), "MM").alias("month")).distinct())
@@ -24,7 +24,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     since = F.months_between("month", "cohort_month").cast("int")
     active = (months.join(first, "customer").groupBy("cohort_month", since.alias("months_since"))
               .agg(F.count("*").alias("active_customers")))
-    latest = orders.agg(F.trunc(F.max("order_date").cast("date"), "MM").alias("latest"))
+    latest = months.agg(F.max("month").alias("latest"))
     age = F.months_between("latest", "cohort_month").cast("int")
     spine = (active.where("months_since = 0").crossJoin(F.broadcast(latest))
              .select("cohort_month", F.col("active_customers").alias("cohort_size"),
