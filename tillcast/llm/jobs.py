@@ -54,15 +54,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.encode_documents(_table(spark, folder, "documents"), _ranks(spark), with_ids=False)
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    labels = _table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic").distinct()
-    return _table(spark, folder, "documents").select("doc_id", "text", "lang").join(labels, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document; a quarter of the documents is held out of learning."""
-    model = toxicity.fit_toxicity(_labelled(spark, folder).where(_fold(4) != 2))
-    scored = toxicity.score_toxicity(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs.where(_fold(4) != 2), _table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
 
@@ -84,7 +80,7 @@ def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without toxic ones, by a model of the labelled documents."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(_labelled(spark, folder)))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
