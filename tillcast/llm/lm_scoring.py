@@ -22,7 +22,7 @@ from tillcast.session import cut_lineage
 
 SIZE = 8
 #: Inputs of a window; all but the first ``CONTEXT`` places are scored, so each subword is scored once.
-WINDOW, CONTEXT = 64, 16
+WINDOW, CONTEXT = 24, 8
 #: Words with more than this share of all tokens are sent to the executors: there can be no more than its inverse.
 FREQUENT = 1 / 2_000_000
 #: Each training round uses another part of the training texts; together they use all.
@@ -146,20 +146,25 @@ def gradients(w: Weights, tree: Tree, inputs: np.ndarray, valid: np.ndarray,
             "out": _summed(node, d[:, None] * h[used][owner]), "bias": _summed(node, d)}
 
 
-class SubwordModel:
-    """Turns texts into subword ids and scores them. The id after the last one ends a text and stands before it."""
+class Encoder:
+    """Turns texts into subword ids of 32 bits. The id after the last one ends each text."""
 
-    def __init__(self, ranks: dict[bytes, int], counts: np.ndarray | None = None, weights: Weights | None = None) -> None:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         self._bpe = ByteBpe(ranks, sentencepiece_model(ranks))
         self.end = max(ranks.values()) + 1
-        if counts is None:
-            return
+
+    def encode(self, text: str) -> bytes:
+        return np.append(np.frombuffer(self._bpe.encode(text), "<u4"), np.uint32(self.end)).tobytes()
+
+
+class SubwordModel:
+    """Scores texts given as ids. The end of a text also stands before its first subword."""
+
+    def __init__(self, counts: np.ndarray, weights: Weights | None = None) -> None:
+        self.end = len(counts) - 1
         self.tree = Tree((counts + 0.5) / (counts + 0.5).sum())
         self.weights = weights or new_weights(self.tree)
 
-    def sequences(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        coded = [np.append(np.frombuffer(self._bpe.encode(text), "<u4"), self.end) for text in texts]
-        return np.concatenate([*coded, np.zeros(0, np.int64)]).astype(np.int64), np.concatenate([[0], np.cumsum([len(c) for c in coded])]).astype(np.int64)
 
     def batches(self, ids: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple]:
         before = np.empty_like(ids)
@@ -171,19 +176,18 @@ class SubwordModel:
             p = place[k:k + size]
             yield before[p], valid[k:k + size], ids[p[:, CONTEXT:]], row[k:k + size]
 
-    def log_probabilities(self, texts: list[str]) -> np.ndarray:
+    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Natural log probability of each text."""
-        ids, bounds = self.sequences(texts)
-        out = np.zeros(len(texts))
+        out = np.zeros(len(bounds) - 1)
         for inputs, valid, targets, row in self.batches(ids, bounds, 512):
             found, _ = forward(self.weights, self.tree, inputs, valid, targets)
-            out += np.bincount(np.repeat(row, valid[:, CONTEXT:].sum(axis=1)), found, len(texts))
+            out += np.bincount(np.repeat(row, valid[:, CONTEXT:].sum(axis=1)), found, len(out))
         return out
 
-    def train(self, texts: list[str], squares: Weights, rate: float = 0.1) -> int:
+    def train(self, ids: np.ndarray, bounds: np.ndarray, squares: Weights, rate: float = 0.1) -> int:
         """One pass of Adagrad over the texts; returns the number of windows."""
         n = 0
-        for inputs, valid, targets, _ in self.batches(*self.sequences(texts), 64):
+        for inputs, valid, targets, _ in self.batches(ids, bounds, 256):
             for name, (at, g) in gradients(self.weights, self.tree, inputs, valid, targets).items():
                 squares[name][at] += g * g
                 self.weights[name][at] -= rate * g / np.sqrt(squares[name][at])
@@ -191,49 +195,76 @@ class SubwordModel:
         return n
 
 
-def _texts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), rows):
-            part = batch.slice(start, rows)
-            yield part, [text or "" for text in part["text"].to_pylist()]
+            yield batch.slice(start, rows)
+
+
+def sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts of a binary column, one after the other, and their bounds."""
+    coded = [np.frombuffer(ids, "<u4") for ids in column.to_pylist()]
+    bounds = np.concatenate([[0], np.cumsum([len(ids) for ids in coded])])
+    return np.concatenate([*coded, np.zeros(0, np.uint32)]).astype(np.int64), bounds.astype(np.int64)
+
+
+def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``docs`` with the ids of each ``text`` in the column ``ids``, written once for counts, training and scores."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared.value)
+        for part in _slices(batches):
+            yield part.append_column("ids", pa.array([encoder.encode(text or "") for text in part["text"].to_pylist()], pa.binary()))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in docs.dtypes)
+    return cut_lineage(docs.mapInArrow(encode, f"{schema}, ids binary"), docs.sparkSession)
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of the rows of each name, one weight matrix at a time in memory."""
+    sums: dict[str, np.ndarray] = {}
+    seen: dict[str, int] = {}
+    for batch in batches:
+        for name, total, n in zip(*(batch[c].to_pylist() for c in ("name", "total", "n"))):
+            sums[name] = sums.get(name, 0) + np.frombuffer(total)
+            seen[name] = seen.get(name, 0) + n
+    yield pa.record_batch({"name": pa.array(list(sums), pa.string()), "total": pa.array([v.tobytes() for v in sums.values()], pa.binary()),
+                           "n": pa.array(list(seen.values()), pa.int64())})
 
 
-def fit_subwords(train: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray, Weights]:
-    """Subword counts of all texts in ``train`` (text) and the averaged attention weights."""
-    spark, size = train.sparkSession, max(ranks.values()) + 2
-    shared = spark.sparkContext.broadcast(ranks)
+def fit_subwords(train: DataFrame, n_ids: int) -> tuple[np.ndarray, Weights]:
+    """Subword counts of all texts in ``train`` (ids) and the averaged attention weights."""
+    spark = train.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, counts = SubwordModel(shared.value), np.zeros(size, np.int64)
-        for _, texts in _texts(batches):
-            counts += np.bincount(model.sequences(texts)[0], minlength=size)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(counts)], ["id", "n"])
+        counts = np.zeros(n_ids, np.int64)
+        for part in _slices(batches):
+            counts += np.bincount(sequences(part["ids"])[0], minlength=n_ids)
+        yield pa.record_batch({"id": np.arange(n_ids), "n": counts})
 
-    table = train.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size, np.int64)
+    table = train.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(n_ids, np.int64)
     counts[table["id"].to_numpy()] = table["n"].to_numpy()
-    weights = SubwordModel(ranks, counts).weights
+    weights = SubwordModel(counts).weights
     for number in range(ROUNDS):
         start = spark.sparkContext.broadcast((counts, weights))
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             counts, weights = start.value
-            model, n = SubwordModel(shared.value, counts, {k: w.copy() for k, w in weights.items()}), 0
+            model, n = SubwordModel(counts, {k: w.copy() for k, w in weights.items()}), 0
             squares = {k: np.full_like(w, 1e-4) for k, w in weights.items()}
-            for _, texts in _texts(batches):
-                n += model.train(texts, squares)
+            for part in _slices(batches):
+                n += model.train(*sequences(part["ids"]), squares)
             if n:
-                yield pa.RecordBatch.from_arrays([pa.array(list(weights)), pa.array(
-                    [(model.weights[k].astype(np.float64) * n).tobytes() for k in weights], pa.binary()),
-                    pa.array([n] * len(weights))], ["name", "total", "n"])
-
-        part = train.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
-        sums, seen = {}, 0
-        for row in part.mapInArrow(learn, "name string, total binary, n bigint").toLocalIterator():
-            sums[row.name] = sums.get(row.name, 0) + np.frombuffer(row.total)
-            seen += row.n * (row.name == "bias")
-        if seen:
-            weights = {k: (sums[k] / seen).reshape(w.shape).astype(np.float32) for k, w in weights.items()}
+                yield pa.record_batch({"name": list(weights), "total": pa.array(
+                    [(model.weights[k].astype(np.float64) * n).tobytes() for k in weights], pa.binary()), "n": [n] * len(weights)})
+
+        kind = "name string, total binary, n bigint"
+        part = train.where(F.pmod(F.xxhash64("ids"), F.lit(ROUNDS)) == number).select("ids")
+        # Added up on the executors: the driver gets one row per matrix.
+        sums = part.mapInArrow(learn, kind).repartition("name").mapInArrow(_added, kind).collect()
+        weights = weights | {row.name: (np.frombuffer(row.total) / row.n).reshape(weights[row.name].shape).astype(np.float32) for row in sums}
     return counts, weights
 
 
@@ -269,22 +300,23 @@ def score_texts(docs: DataFrame, in_training: Column, ranks: dict[bytes, int], i
     one: only its end is scored. Without training rows every token is unknown.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    train = docs.where(in_training).select(text)
-    counted = cut_lineage(count_words(train), spark)
+    texts = encoded(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                                F.coalesce(in_training, F.lit(False)).alias("training")), ranks)
+    train = texts.where("training")
+    counted = cut_lineage(count_words(train.select("text")), spark)
     ends = train.count()
     sums = counted.agg(F.sum("n"), F.count("*")).first()
     total, distinct = (sums[0] or 0) + ends, sums[1] + (ends > 0)
     divisor = total + 0.5 * (distinct + 1)
     frequent = counted.where(F.col("n") > total * FREQUENT).toArrow().sort_by("word")
     known = frequent["word"].to_numpy(), frequent["n"].to_numpy()
-    shared = spark.sparkContext.broadcast((ranks, *fit_subwords(train, ranks), *known))
+    shared = spark.sparkContext.broadcast((*fit_subwords(train, max(ranks.values()) + 2), *known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, counts, weights, hashes, times = shared.value
-        model = SubwordModel(ranks, counts, weights)
+        counts, weights, hashes, times = shared.value
+        model = SubwordModel(counts, weights)
         logs = np.log10((times + 0.5) / divisor)
-        for part, texts in _texts(batches):
+        for part in _slices(batches):
             n_tokens, n_known, base, rare = [], [], [], []
             for chunk in text_chunks(part["text"]):
                 found = words(chunk)
@@ -300,12 +332,12 @@ def score_texts(docs: DataFrame, in_training: Column, ranks: dict[bytes, int], i
             bounds = np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(model.log_probabilities(texts) / np.log(10)),
+                 pa.array(model.log_probabilities(*sequences(part["ids"])) / np.log(10)),
                  pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*rare, np.zeros(0, np.int64)])))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(F.col(id_col).alias("doc_id"), text).mapInArrow(
+    scored = texts.select("doc_id", "text", "ids").mapInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>")
     scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()), spark)
     seen = F.coalesce("n", F.lit(0))
