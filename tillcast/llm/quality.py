@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 _SPACES = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
-#: A full line of prose ends in one of these.
-_CLOSING = list(".!?:;…\"'”»)]")
+#: A full line of prose ends in a closing mark of any script, or a quote or bracket behind it.
+_CLOSED = r"[\p{Po}\p{Pe}\p{Pf}\p{Pi}\"&&[^,،、，#%&*@/\\]]\s*\z"
 #: Lines that hold one of these phrases are page furniture.
 BOILERPLATE = ("javascript", "cookie", "privacy policy", "terms of use", "terms of service", "all rights reserved",
                "licensed under", "lorem ipsum", "click here", "sign up", "subscribe")
@@ -69,13 +69,12 @@ def repeated_words(words: Column, places: int = PLACES) -> Column:
 def keeps_line(line: Column) -> Column:
     """Whether a line passes the rules.
 
-    Punctuation: under one symbol in four words, and not all in capitals with
-    many exclamation marks. Navigation: no list of parts between bars, no long
+    Punctuation: under one symbol in four words and few exclamation marks. Navigation: no list of parts between bars, no long
     line without closing punctuation. Boilerplate: no short line with a known phrase.
     """
     def judged(n_words: Column) -> Column:
         symbols = (_count(line, _SYMBOLS) * 4 < n_words) & (_count(line, "!") * 4 < n_words + 4)
-        closed = (n_words < 40) | F.right(F.rtrim(line), F.lit(1)).isin(_CLOSING)
+        closed = (n_words < 40) | line.rlike(_CLOSED)
         furniture = (n_words < 25) & F.lower(line).rlike("|".join(BOILERPLATE))
         return symbols & closed & ~furniture
 

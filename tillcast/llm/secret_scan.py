@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from bisect import bisect
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -22,6 +25,8 @@ KINDS = ("assign", "access", "hex", "novel")
 #: Words near which an unforeseeable string is likely to be a credential.
 _SENSITIVE = re.compile(r"passw|secret|token|api.?key|credential|private|bearer|auth|signature|login|access.?key", re.I | re.A)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Random strings of any alphabet reach nearly 1; identifiers and long words stay below this.
+MIN_NOVELTY = 0.8
 #: Names and formats that code is full of; the compressor knows them before it sees a candidate.
 IDENTIFIERS = """
 application configuration environment connection container controller repository
@@ -34,18 +39,38 @@ http:// https:// www. .com .org .json .yaml .html .properties import return func
 """
 
 
+#: Kinds of characters that keys are made of.
+_ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
+_UPPER_HEX = re.compile("[0-9A-F]+")
+
+
+@lru_cache(maxsize=4096)
+def _random_strings(alphabet: str, length: int, times: int = 4) -> list[bytes]:
+    """The same random strings in every process."""
+    rng = random.Random(f"{alphabet} {length}")
+    return ["".join(rng.choices(alphabet, k=length)).encode() for _ in range(times)]
+
+
+def like(candidate: str) -> list[bytes]:
+    """Random strings of the candidate's length and kinds of characters."""
+    alphabet = "0123456789ABCDEF" if _UPPER_HEX.fullmatch(candidate) else "".join(
+        kind for kind in _ALPHABETS if not set(kind).isdisjoint(candidate))
+    return _random_strings(alphabet, len(candidate))
+
+
 class SecretScanner:
     """Spans of secrets in one text. ``reach`` characters on each side of a candidate count as its surroundings."""
 
-    def __init__(self, identifiers: str = IDENTIFIERS, reach: int = 160, min_novelty: float = 0.75) -> None:
+    def __init__(self, identifiers: str = IDENTIFIERS, reach: int = 160, min_novelty: float = MIN_NOVELTY) -> None:
         words = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._size = lambda data, c=zstandard.ZstdCompressor(level=19, dict_data=words): len(c.compress(data))
         self.reach, self.min_novelty = reach, min_novelty
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """Bytes that the candidate adds to its compressed surroundings, for each of its own bytes."""
-        around = (text[max(0, start - self.reach):start] + text[end:end + self.reach]).encode()
-        return (self._size(around + text[start:end].encode()) - self._size(around)) / (end - start)
+        """Bytes that the candidate adds to its compressed surroundings, as a share of what random strings like it would add."""
+        around, candidate = (text[max(0, start - self.reach):start] + text[end:end + self.reach]).encode(), text[start:end]
+        before, others = self._size(around), like(candidate)
+        return (self._size(around + candidate.encode()) - before) * len(others) / (sum(self._size(around + s) for s in others) - before * len(others))
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """(start, end, kind) by start, then kind as listed in ``KINDS``."""
@@ -76,7 +101,7 @@ def _joined(spans: list[tuple[int, int, str]]) -> str:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 identifiers: str = IDENTIFIERS, min_novelty: float = 0.75) -> DataFrame:
+                 identifiers: str = IDENTIFIERS, min_novelty: float = MIN_NOVELTY) -> DataFrame:
     """All secrets of every whole text, one row per row of ``docs``.
 
     Returns doc_id, n_assign, n_access, n_hex, n_novel, base_sha256 (digest of
