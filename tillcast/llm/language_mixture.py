@@ -82,13 +82,17 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                   max_rows: int = 20_000) -> LanguageModel:
     """Learn the n-grams of each language from rows with a text and a language.
 
-    About ``max_rows`` rows are used, picked by a hash of the text, so that
-    the same rows are used however the table is split. Raises ``ValueError``
-    if there are none.
+    About ``max_rows`` rows are used, as many of each language as there are,
+    up to an equal share. They are picked by a hash of the text, so that the
+    same rows are used however the table is split. Without any such row the
+    only language is ``und``.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row per language.
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    shares = sizes.crossJoin(F.broadcast(sizes.agg(F.count("*").alias("languages")))).select(
+        "lang", (F.lit(max_rows) / F.col("languages") / F.col("n") * 1_000_000).alias("share"))
+    picked = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -102,11 +106,17 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                                           pa.array([c.tobytes() for c in counts.values()], pa.binary())],
                                          ["lang", "counts"])
 
-    totals: dict[str, np.ndarray] = {}
-    for row in picked.mapInArrow(count, _COUNTS).toLocalIterator():
-        totals[row.lang] = totals.get(row.lang, 0) + np.frombuffer(row.counts, np.int64)
-    if not totals:
-        raise ValueError("no row has both a text and a language")
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, counts in zip(batch["lang"].to_pylist(), batch["counts"].to_pylist()):
+                totals[lang] = totals.get(lang, 0) + np.frombuffer(counts, np.int64)
+        yield pa.record_batch({"lang": pa.array(list(totals), pa.string()),
+                               "counts": pa.array([c.tobytes() for c in totals.values()], pa.binary())})
+
+    # Added up on the executors: the driver gets one row per language.
+    added = picked.mapInArrow(count, _COUNTS).repartition("lang").mapInArrow(add, _COUNTS).collect()
+    totals = {row.lang: np.frombuffer(row.counts, np.int64) for row in added} or {"und": np.zeros(BUCKETS, np.int64)}
     languages = sorted(totals)
     counts = np.stack([totals[lang] for lang in languages], axis=1) + 0.5
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))

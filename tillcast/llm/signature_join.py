@@ -249,5 +249,5 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      similarity: float = 0.8) -> DataFrame:
     """``docs`` with only the smallest id of each group of near copies; columns are unchanged, null ids stay."""
     found = similar_documents(docs, id_col, text_col, length, similarity)
-    extra = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(extra, F.col(id_col) == F.col("_copy"), "left_anti")
+    extra = found.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(extra, docs[id_col] == extra[id_col], "left_anti")
