@@ -17,6 +17,7 @@ JOBS = [
     ("order_reconciliation", baskets.order_reconciliation_job),
     ("products_bought_together", baskets.products_bought_together_job),
     ("order_history", history.order_history_job),
+    ("revenue_revisions", history.revenue_revisions_job),
     ("quarantine_bad_orders", audit.quarantine_bad_orders_job),
 ]
 
@@ -38,6 +39,17 @@ def test_a_value_that_returns_starts_a_new_version(spark):
         ("Quotation", days[3], days[4], False), (None, days[4], None, True)]
 
 
+def test_revisions_follow_each_version(spark):
+    jan, feb, apr = datetime(2024, 1, 9), datetime(2024, 2, 9), datetime(2024, 4, 9)
+    rows = [("o1", "2024-01-01", "Ada", "10.125", None, "Locked", jan), ("o1", "2024-01-01", "Ada", "12", None, None, feb),
+            ("o1", "2024-01-01", "Ada", "12", None, "Cancelled", apr), ("o2", "2024-01-31", "Bo", None, None, "Locked", feb),
+            ("o3", "no date", "Bo", "5", None, "Locked", jan), ("o4", "2024-01-02", "Bo", "1", None, "Locked", jan),
+            ("o4", "2024-01-02", "Bo", "2", None, "Quotation", datetime(2024, 1, 20))]
+    versions = history.order_history(spark.createDataFrame(rows, RAW_SCHEMAS[ORDER_HEADERS]))
+    found = sorted((r.report_month.month, r.known_orders, r.known_revenue, r.revision) for r in history.revenue_revisions(versions).collect())
+    assert found == [(1, 1, 10.13, 10.13), (2, 2, 12.0, 1.87), (4, 1, 0.0, -12.0)]
+
+
 def test_request_records_feed_a_monthly_series(spark, tmp_path):
     # Made up for the test.
     (tmp_path / "request.json").write_text("""{"orders": [

@@ -1,7 +1,8 @@
 """Seasonal demand, lasting ids, and rank statistics, on rows made up for the tests."""
 
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tillcast.operators.ranking import with_prefix_sums, with_rank
 from tillcast.plans.active_customers import active_customers, monthly_summaries
 from tillcast.plans.feature_ids import IdRegistry, register_years
 from tillcast.plans.products import product_features, product_panel
-from tillcast.plans.seasonal import seasonal_demand_plan
+from tillcast.plans.seasonal import (procurement_plan, procurement_plan_job, seasonal_demand_plan,
+                                     seasonal_demand_plan_job)
+from reference import check_against_reference
 
 MONTHLY = "product_name string, product_category string, month date, units_sold double, revenue double, order_count long"
 
@@ -56,6 +59,28 @@ def test_seasonal_plan_equals_a_loop(spark):
                 assert got.predicted_units == pytest.approx(share * ahead) and got.forecast_month == month(39 + h)
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job", [("seasonal_demand_plan", seasonal_demand_plan_job), ("procurement_plan", procurement_plan_job)])
+def test_plans_match_reference(spark, data_dir, which, name, job):
+    src = os.path.join(data_dir, which)
+    assert check_against_reference(job(spark, src), name, src) > 0
+
+
+def test_orders_cover_demand_and_units_owed(spark):
+    products = spark.createDataFrame([("r1", "desk", True), ("r2", "desk", True), ("r3", "lamp", True), ("r4", "sofa", True), ("r5", "old", False),
+                                      ("r6", "service", True), ("r7", "arm", True), ("r8", None, True)],
+                                     "internal_reference string, name string, active boolean")
+    first, later = date(2024, 1, 1), date(2024, 2, 1)
+    counts = [("r1", "a", first, 90), ("r1", "a", later, 3), ("r1", "b", first, 2), ("r2", "a", later, None), ("r3", "a", later, -4),
+              ("r4", "a", later, None), ("r5", "a", later, 1), ("r7", "a", later, 50), ("r8", "a", later, 1)]
+    stock = spark.createDataFrame([(r, w, d, datetime(2024, 2, 2), n, 5) for r, w, d, n in counts],
+                                  "internal_reference string, location string, snapshot_date date, recorded_on timestamp_ntz, on_hand long, lead_days long")
+    demand = spark.createDataFrame([("desk", "x", 1, 4.0), ("desk", "y", 4, 4.5), ("desk", "x", 5, 99.0), ("sofa", "x", 1, 1.0), ("arm", "x", 1, 8.0)],
+                                   "product_name string, product_category string, horizon_step int, predicted_units double")
+    found = {tuple(r) for r in procurement_plan(products, stock, demand).collect()}
+    assert found == {("desk", 5.0, 8.5, 3.5), ("lamp", -4.0, 0.0, 4.0), ("sofa", None, 1.0, None), ("arm", 50.0, 8.0, 0.0)}
+
+
 def test_registry_only_grows(spark, tmp_path):
     def monthly(names, year):
         return spark.createDataFrame([(n, "x" if n < "m" else " x", date(year, 3, 1), 1.0, 1.0, 1) for n in names], MONTHLY)

@@ -7,7 +7,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillcast.operators.dedup import keep_first
-from tillcast.plans.cleaning import convert_latest, prepare_orders
+from tillcast.plans.cleaning import convert_latest, prepare_orders, status_kept
 from tillcast.sources.exports import Exports
 
 
@@ -30,5 +30,32 @@ def order_history(raw_orders: DataFrame) -> DataFrame:
         F.col("last_updated_on").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
+def revenue_revisions(versions: DataFrame) -> DataFrame:
+    """Revenue of each order month as it was known at the end of every month in which it may have changed.
+
+    A version adds its total in the month it begins and takes it back in the
+    month it ends, so what was known is a running sum over monthly changes.
+    Quotations, cancelled orders and orders without a date don't count; a
+    missing total counts as 0. Sums are exact, in decimals.
+    """
+    total = F.coalesce(F.col("total").cast("decimal(30,6)"), F.lit(0))
+    changes = versions.where(F.col("order_date").isNotNull() & status_kept(F.col("status"))).select(
+        F.trunc("order_date", "month").alias("order_month"),
+        F.explode(F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("orders"), total.alias("revenue")),
+                          F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("orders"), (-total).alias("revenue")))).alias("change"))
+    monthly = changes.where("change.at is not null").groupBy("order_month", F.trunc("change.at", "month").alias("report_month")).agg(
+        F.sum("change.orders").alias("orders"), F.sum("change.revenue").alias("revenue"))
+    by_report = W.partitionBy("order_month").orderBy("report_month")
+    known = monthly.select("order_month", "report_month", F.sum("orders").over(by_report).alias("known_orders"),
+                           F.round(F.sum("revenue").over(by_report), 2).alias("known"))
+    revision = F.col("known") - F.coalesce(F.lag("known").over(by_report), F.lit(0))
+    return known.select("order_month", "report_month", "known_orders", F.col("known").cast("double").alias("known_revenue"),
+                        revision.cast("double").alias("revision"))
+
+
 def order_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_history(Exports(spark, folder).order_headers)
+
+
+def revenue_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_revisions(order_history(Exports(spark, folder).order_headers))

@@ -170,6 +170,12 @@ def fast_slow_movers(monthly: DataFrame, share: float = 0.1) -> DataFrame:
     return ranked.select("product_name", "total_units", "units_rank", mover.alias("mover"))
 
 
+def latest_counts(stock_levels: DataFrame) -> DataFrame:
+    """The latest stock count of each product reference and location."""
+    return keep_first(stock_levels, ["internal_reference", "location"],
+                      [-F.unix_date("snapshot_date"), -epoch_micros(F.col("recorded_on")), "on_hand", "lead_days"])
+
+
 def stockout_prevention(data: SalesData, products: DataFrame, stock_levels: DataFrame, days: int = 90) -> DataFrame:
     """Warn of products whose stock runs out before a new delivery can arrive.
 
@@ -177,8 +183,7 @@ def stockout_prevention(data: SalesData, products: DataFrame, stock_levels: Data
     of the last ``days`` days up to the latest count of all. Negative stock
     covers no day. Without demand or a stock figure the cover is unknown (null).
     """
-    counts = keep_first(stock_levels, ["internal_reference", "location"],
-                        [-F.unix_date("snapshot_date"), -epoch_micros(F.col("recorded_on")), "on_hand", "lead_days"])
+    counts = latest_counts(stock_levels)
     latest = stock_levels.agg(F.max("snapshot_date").alias("latest"))
     age = F.datediff("latest", F.col("order_date").cast("date"))
     sold = (data.lines_with_orders("order_date").crossJoin(F.broadcast(latest)).where((age >= 0) & (age < days))

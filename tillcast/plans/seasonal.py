@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.plans.base import SalesData
-from tillcast.plans.products import product_monthly
+from tillcast.plans.cleaning import clean_products
+from tillcast.plans.products import latest_counts, product_monthly
 from tillcast.session import cut_lineage
+from tillcast.sources.exports import STOCK_LEVELS, Exports
 
 SEASON = 12
 #: Weight of a new month in level, trend and season.
@@ -72,5 +74,29 @@ def seasonal_demand_plan(monthly: DataFrame) -> DataFrame:
                     (F.col("at") + 1).alias("horizon_step"), (F.col("share") * F.col("units")).alias("predicted_units")))
 
 
+def procurement_plan(products: DataFrame, stock_levels: DataFrame, demand: DataFrame, steps: int = 4) -> DataFrame:
+    """Units of each stocked product to buy so that stock covers the forecast ``demand`` of the next ``steps`` months.
+
+    Products are the active ones of the master that stock is counted for, by
+    name; all references of a name share its stock. Units owed (negative stock)
+    are bought on top. Where no count gives a figure, the order is unknown (null).
+    """
+    stock = latest_counts(stock_levels).groupBy("internal_reference").agg(F.sum("on_hand").alias("on_hand"))
+    stocked = (products.where("active and name is not null").join(stock, "internal_reference")
+               .groupBy(F.col("name").alias("product_name")).agg(F.sum("on_hand").cast("double").alias("on_hand")))
+    ahead = (demand.where(F.col("horizon_step") <= steps).groupBy("product_name")
+             .agg(F.sum("predicted_units").alias("forecast_demand")))
+    return (stocked.join(ahead, "product_name", "left")
+            .select("product_name", "on_hand", F.coalesce("forecast_demand", F.lit(0.0)).alias("forecast_demand"))
+            .withColumn("units_to_order", F.when(F.col("on_hand").isNotNull(), F.greatest(
+                F.col("forecast_demand") - F.col("on_hand"), F.lit(0.0)))))
+
+
 def seasonal_demand_plan_job(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal_demand_plan(product_monthly(SalesData.from_exports(spark, folder)))
+
+
+def procurement_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    exports = Exports(spark, folder)
+    return procurement_plan(clean_products(exports.product_export, exports.product_templates), exports.read(STOCK_LEVELS),
+                            seasonal_demand_plan_job(spark, folder))
