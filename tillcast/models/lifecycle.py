@@ -30,9 +30,8 @@ def load_or_train_all(spark: SparkSession, folder: str) -> DataFrame:
         rows.append(("product", "trained", product_store.root))
 
     repeat_store = ModelStore(spark, customer_models.REPEAT_MODEL)
-    params = repeat_store.load_json("params")
-    if params is not None and (not params.get("usable") or repeat_store.has_model()):
-        if params.get("usable"):
+    if customer_models.is_trained(repeat_store):
+        if repeat_store.load_json("params").get("usable"):
             repeat_store.load_model()
         rows.append(("repeat_purchase", "loaded", repeat_store.root))
     else:

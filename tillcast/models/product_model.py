@@ -150,12 +150,17 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
     return features_from_data(SalesData.from_exports(spark, folder))
 
 
-def _demand(spark: SparkSession, folder: str, product_name: str | None = None):
-    features = cut_lineage(_features(spark, folder), spark)
-    store = ModelStore(spark, MODEL_NAME)
+def saved_model_demand(features: DataFrame, product_name: str | None = None) -> DataFrame:
+    """Demand by the saved model; where there is none, one is trained on ``features`` and saved."""
+    store = ModelStore(features.sparkSession, MODEL_NAME)
     model = load_or_train(features, store)
-    saved = store.load_json("features") or [*NUMERIC, *CATEGORICAL]
-    return features, predict_demand(features, model, saved, product_name)
+    return predict_demand(features, model, store.load_json("features") or [*NUMERIC, *CATEGORICAL], product_name)
+
+
+def demand_by_category(features: DataFrame, demand: DataFrame) -> DataFrame:
+    """Demand of all products of each category, by the category of a product's latest month."""
+    categories = latest_rows(features).select("product_name", F.col("product_category").alias("category_name"))
+    return category_demand(demand.join(categories, "product_name"))
 
 
 # ---------------------------------------------------------------- query entry points
@@ -173,15 +178,13 @@ def demand_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_demand_job(spark: SparkSession, folder: str, product_name: str | None = None) -> DataFrame:
-    return _demand(spark, folder, product_name)[1]
+    return saved_model_demand(cut_lineage(_features(spark, folder), spark), product_name)
 
 
 def product_forecast_job(spark: SparkSession, folder: str, product_name: str | None = None) -> DataFrame:
-    return decay_steps(_demand(spark, folder, product_name)[1])
+    return decay_steps(product_demand_job(spark, folder, product_name))
 
 
 def category_demand_job(spark: SparkSession, folder: str) -> DataFrame:
-    features, demand = _demand(spark, folder)
-    categories = latest_rows(features).select("product_name",
-                                              F.col("product_category").alias("category_name"))
-    return category_demand(demand.join(categories, "product_name"))
+    features = cut_lineage(_features(spark, folder), spark)
+    return demand_by_category(features, saved_model_demand(features))
