@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.session import cut_lineage
+
 _SPACES = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 #: A full line of prose ends in a closing mark of any script, or a quote or bracket behind it.
@@ -12,6 +14,8 @@ _CLOSED = r"[\p{Po}\p{Pe}\p{Pf}\p{Pi}\"&&[^,،、，#%&*@/\\]]\s*\z"
 #: Lines that hold one of these phrases are page furniture.
 BOILERPLATE = ("javascript", "cookie", "privacy policy", "terms of use", "terms of service", "all rights reserved",
                "licensed under", "lorem ipsum", "click here", "sign up", "subscribe")
+#: Only lines of fewer words can be page furniture.
+SHORT_LINE = 25
 WINDOW = 5
 #: Places of words in a text take the lower 22 bits.
 PLACES = (1 << 22) - 1
@@ -75,36 +79,73 @@ def keeps_line(line: Column) -> Column:
     def judged(n_words: Column) -> Column:
         symbols = (_count(line, _SYMBOLS) * 4 < n_words) & (_count(line, "!") * 4 < n_words + 4)
         closed = (n_words < 40) | line.rlike(_CLOSED)
-        furniture = (n_words < 25) & F.lower(line).rlike("|".join(BOILERPLATE))
+        furniture = (n_words < SHORT_LINE) & F.lower(line).rlike("|".join(BOILERPLATE))
         return symbols & closed & ~furniture
 
     return _bind(_count(line, " ") + 1, judged)
 
 
+def page_furniture(lines: DataFrame, surroundings: int) -> DataFrame:
+    """(line): those lines of ``lines`` (line, beside) that stand beside many different texts.
+
+    A footer or a menu follows other text on each page. A line of a much copied
+    document stands in the same place in all copies, so at least half of a
+    line's occurrences must differ in what is beside them.
+    """
+    beside = lines.where("beside is not null").groupBy("line", "beside").agg(F.count("*").alias("times"))
+    return (beside.groupBy("line").agg(F.count("*").alias("different"), F.sum("times").alias("times"))
+            .where((F.col("different") >= surroundings) & (2 * F.col("different") >= F.col("times"))).select("line"))
+
+
+def _short_lines(lines: Column) -> Column:
+    """Place and hash of each short line, and a hash of how the line beside it begins."""
+    def facts(line: Column, i: Column) -> Column:
+        opening = F.substring_index(F.coalesce(F.get(lines, i - 1), F.get(lines, i + 1)), " ", 4)
+        return F.when(_count(line, " ") + 1 < SHORT_LINE, F.struct(
+            i.alias("pos"), F.xxhash64(F.trim(line, F.lit(_SPACES))).alias("line"),
+            F.when(opening.isNotNull(), F.xxhash64(opening)).alias("beside")))
+
+    return F.filter(F.transform(lines, facts), lambda x: x.isNotNull())
+
+
 def assess_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10,
-                   max_repeated: float = 0.2, min_left: float = 0.3) -> DataFrame:
+                   max_repeated: float = 0.2, min_left: float = 0.3, surroundings: int = 10) -> DataFrame:
     """One row per row of ``docs``: its measures, the cleaned text and the verdict.
 
-    Lines that fail a rule are taken out first. A document is kept if it has
-    ``min_words`` words, at most ``max_repeated`` of them inside repeated runs
-    of five words, and the lines left hold at least ``min_left`` of its characters.
+    Lines that fail a rule are taken out first, and so are short lines that
+    stand in at least ``surroundings`` different surroundings across ``docs``.
+    A document is kept if it has ``min_words`` words, at most ``max_repeated``
+    of them inside repeated runs of five words, and the lines left hold at
+    least ``min_left`` of its characters.
 
     A null or empty text has no words and is rejected. Columns of ``docs``
     other than the two named ones are not read, so their names can't clash.
     Repeated rows give repeated results; an empty table gives an empty one.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    base = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-    split = base.select("doc_id", "text", F.array_remove(F.split("text", f"[{_SPACES}]+"), "").alias("words"),
-                        F.filter(F.split("text", "\n"), lambda s: F.trim(s, F.lit(_SPACES)) != "").alias("lines"))
+    base = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("row")).withColumn(
+        "lines", F.filter(F.split("text", "\n"), lambda s: F.trim(s, F.lit(_SPACES)) != ""))
+    short = cut_lineage(base.select("row", F.inline(_short_lines(F.col("lines")))), docs.sparkSession)
+    furniture = (short.join(page_furniture(short, surroundings), "line").groupBy("row")
+                 .agg(F.collect_set("pos").alias("furniture")))
+
+    split = base.withColumn("words", F.array_remove(F.split("text", f"[{_SPACES}]+"), ""))
     measured = split.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
+        "row", "doc_id", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count(F.col("text"), _SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.length("text").alias("n_chars"), F.array_join(F.filter("lines", keeps_line), "\n").alias("clean_text"))
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"), F.length("text").alias("n_chars"), "lines",
+        # Characters of each line with its line break, 0 for lines that fail a rule.
+        F.transform("lines", lambda s: F.when(keeps_line(s), F.length(s) + 1).otherwise(0)).alias("lengths"))
+    # The text is needed after the join for the cleaned text alone, so it isn't shuffled for the verdicts.
+    judged = measured.join(furniture, "row", "left").withColumn("furniture", F.coalesce("furniture", F.array().cast("array<int>")))
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0), lambda a, n: a + n)
+
+    n_left = total(F.col("lengths")) - total(F.transform("furniture", lambda i: F.get("lengths", i))) - 1
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    left = F.length("clean_text") >= min_left * F.col("n_chars")
-    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           failed.alias("base_failed"), (~failed & left).alias("kept"), "clean_text")
+    clean = F.filter("lines", lambda _, i: (F.get("lengths", i) > 0) & ~F.array_contains("furniture", i))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & (n_left >= min_left * F.col("n_chars"))).alias("kept"), F.array_join(clean, "\n").alias("clean_text"))
