@@ -85,38 +85,39 @@ def keeps_line(line: Column) -> Column:
     return _bind(_count(line, " ") + 1, judged)
 
 
-def page_furniture(lines: DataFrame, surroundings: int) -> DataFrame:
-    """(line): those lines of ``lines`` (line, beside) that stand beside many different texts.
+def page_furniture(lines: DataFrame, pages: int) -> DataFrame:
+    """(line): those lines of ``lines`` (row, line, main) that at least ``pages`` documents of different main text hold.
 
-    A footer or a menu follows other text on each page. A line of a much copied
-    document stands in the same place in all copies, so at least half of a
-    line's occurrences must differ in what is beside them.
+    A footer or a menu comes with other text on each page, while a line of a
+    much copied document comes with the same text in all copies. So at least
+    half of the documents that hold a line must differ in their main text.
     """
-    beside = lines.where("beside is not null").groupBy("line", "beside").agg(F.count("*").alias("times"))
-    return (beside.groupBy("line").agg(F.count("*").alias("different"), F.sum("times").alias("times"))
-            .where((F.col("different") >= surroundings) & (2 * F.col("different") >= F.col("times"))).select("line"))
+    held = lines.where("main is not null").select("row", "line", "main").distinct()
+    by_text = held.groupBy("line", "main").agg(F.count("*").alias("documents"))
+    return (by_text.groupBy("line").agg(F.count("*").alias("different"), F.sum("documents").alias("documents"))
+            .where((F.col("different") >= pages) & (2 * F.col("different") >= F.col("documents"))).select("line"))
 
 
 def _short_lines(lines: Column) -> Column:
-    """Place and hash of each short line, and a hash of how the line beside it begins."""
-    def facts(line: Column, i: Column) -> Column:
-        opening = F.substring_index(F.coalesce(F.get(lines, i - 1), F.get(lines, i + 1)), " ", 4)
-        return F.when(_count(line, " ") + 1 < SHORT_LINE, F.struct(
+    """Place and hash of each short line, and a hash of how the document's longest line begins, if that is another one."""
+    def facts(longest: Column) -> Column:
+        main = F.xxhash64(F.substring_index(longest, " ", 4))
+        return F.filter(F.transform(lines, lambda line, i: F.when(_count(line, " ") + 1 < SHORT_LINE, F.struct(
             i.alias("pos"), F.xxhash64(F.trim(line, F.lit(_SPACES))).alias("line"),
-            F.when(opening.isNotNull(), F.xxhash64(opening)).alias("beside")))
+            F.when(line != longest, main).alias("main")))), lambda x: x.isNotNull())
 
-    return F.filter(F.transform(lines, facts), lambda x: x.isNotNull())
+    return _bind(F.array_max(F.transform(lines, lambda s: F.struct(F.length(s).alias("n"), s.alias("line"))))["line"], facts)
 
 
 def assess_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10,
-                   max_repeated: float = 0.2, min_left: float = 0.3, surroundings: int = 10) -> DataFrame:
+                   max_repeated: float = 0.2, min_left: float = 0.3, pages: int = 10) -> DataFrame:
     """One row per row of ``docs``: its measures, the cleaned text and the verdict.
 
-    Lines that fail a rule are taken out first, and so are short lines that
-    stand in at least ``surroundings`` different surroundings across ``docs``.
-    A document is kept if it has ``min_words`` words, at most ``max_repeated``
-    of them inside repeated runs of five words, and the lines left hold at
-    least ``min_left`` of its characters.
+    Lines that fail a rule are taken out first, and so is page furniture: short
+    lines that come with at least ``pages`` different texts across ``docs``. A
+    document is kept if it has ``min_words`` words, at most ``max_repeated`` of
+    them inside repeated runs of five words, and the lines left hold at least
+    ``min_left`` of the characters that aren't such furniture.
 
     A null or empty text has no words and is rejected. Columns of ``docs``
     other than the two named ones are not read, so their names can't clash.
@@ -126,7 +127,7 @@ def assess_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     base = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("row")).withColumn(
         "lines", F.filter(F.split("text", "\n"), lambda s: F.trim(s, F.lit(_SPACES)) != ""))
     short = cut_lineage(base.select("row", F.inline(_short_lines(F.col("lines")))), docs.sparkSession)
-    furniture = (short.join(page_furniture(short, surroundings), "line").groupBy("row")
+    furniture = (short.join(page_furniture(short, pages), "line").groupBy("row")
                  .agg(F.collect_set("pos").alias("furniture")))
 
     split = base.withColumn("words", F.array_remove(F.split("text", f"[{_SPACES}]+"), ""))
@@ -144,8 +145,10 @@ def assess_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def total(numbers: Column) -> Column:
         return F.aggregate(numbers, F.lit(0), lambda a, n: a + n)
 
-    n_left = total(F.col("lengths")) - total(F.transform("furniture", lambda i: F.get("lengths", i))) - 1
+    n_furniture = total(F.transform("furniture", lambda i: F.get("lengths", i)))
+    n_left = total(F.col("lengths")) - n_furniture - 1
+    left = (n_left > 0) & (n_left >= min_left * (F.col("n_chars") - n_furniture))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     clean = F.filter("lines", lambda _, i: (F.get("lengths", i) > 0) & ~F.array_contains("furniture", i))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-                         (~failed & (n_left >= min_left * F.col("n_chars"))).alias("kept"), F.array_join(clean, "\n").alias("clean_text"))
+                         (~failed & left).alias("kept"), F.array_join(clean, "\n").alias("clean_text"))
