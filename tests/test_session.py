@@ -8,10 +8,10 @@ import pytest
 from tillcast.session import OUTPUT_DIR_OPTION, output_root
 
 
-def session(master: str, **conf: str) -> SimpleNamespace:
+def session(master: str, checkpoints: str | None = None, **conf: str) -> SimpleNamespace:
     settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"} | conf
     return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
-                           sparkContext=SimpleNamespace(master=master))
+                           sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoints))
 
 
 def test_a_cluster_needs_a_shared_folder():
@@ -20,3 +20,10 @@ def test_a_cluster_needs_a_shared_folder():
     assert output_root(session("yarn", **{OUTPUT_DIR_OPTION: "hdfs:///out/"})) == "hdfs:///out"
     assert output_root(session("yarn", **{"spark.sql.warehouse.dir": "hdfs:///warehouse"})) == "hdfs:///warehouse"
     assert output_root(session("local[4]")).endswith("/spark-warehouse")
+
+
+def test_the_checkpoint_folder_stands_in_for_a_warehouse_that_is_not_shared():
+    assert output_root(session("yarn", **{"spark.checkpoint.dir": "hdfs:///kept/"})) == "hdfs:///kept/tillcast-output"
+    # Set in the running session: each session has its own folder below, but later ones must find the same models.
+    assert output_root(session("yarn", checkpoints="hdfs:///kept/5f0c")) == "hdfs:///kept/tillcast-output"
+    assert output_root(session("yarn", **{"spark.checkpoint.dir": "hdfs:///kept", OUTPUT_DIR_OPTION: "hdfs:///out"})) == "hdfs:///out"
