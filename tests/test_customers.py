@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tillcast.plans import customers
+from tillcast.plans.base import SalesData
 from reference import check_against_reference, run_reference
 
 JOBS = [
@@ -45,3 +46,18 @@ def test_lifetime_value_matches_brute_force(spark, data_dir):
     assert set(got.index) == set(want.index)
     assert np.allclose(got.sort_index().values, want.sort_index().values, rtol=1e-9)
     assert (got >= f.set_index("customer")["monetary"].reindex(got.index) - 1e-9).all()
+
+
+def test_each_line_is_read_once_for_the_customer_measures(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    orders = spark.sql("SELECT 'SO1' AS order_reference, 'Acme' AS customer, 10D AS total, timestamp_ntz'2024-01-05' AS order_date")
+    lines = spark.sql("SELECT * FROM VALUES ('SO1', 2D, 'Ink'), ('SO1', 1D, 'Pen'), ('SO1', 1D, 'Ink'), ('SO1', 4D, null) AS t(order_reference, quantity, product_name)")
+    found = customers.customer_features(SalesData(orders, lines.mapInPandas(counted, lines.schema))).collect()
+    assert [(r.customer, r.frequency, r.monetary, r.total_units, r.unique_products) for r in found] == [("Acme", 1, 10.0, 8.0, 2)]
+    assert read.value == 4
