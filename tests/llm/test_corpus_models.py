@@ -60,13 +60,19 @@ def test_nothing_is_toxic_without_labels(spark, labels):
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
 
 
-def test_toxicity_collects_equal_texts_once(spark, monkeypatch):
+def test_toxicity_collects_equal_texts_once(spark):
     rows = [(k, "the same", 0, "aa") for k in range(100, 600)] + [(k, prose("aa", 5), k % 2, "aa") for k in range(40)]
-    seen, train = [], toxicity.train
-    monkeypatch.setattr(toxicity, "train", lambda samples, labels: seen.append(len(samples)) or train(samples, labels))
     table = spark.createDataFrame(rows, "doc_id int, text string, toxic int, lang string")
-    toxicity.fit_toxicity(table.drop("toxic"), table.drop("text"), max_rows=1000)
-    assert seen[0] <= 41
+    assert toxicity.labelled_words(table.drop("toxic"), table.drop("text")).count() == 41
+
+
+def test_toxicity_learns_from_more_texts_than_one_task_takes(spark):
+    # Made-up words: each toxic text holds one that few others have, so a sample would miss most of them.
+    rows = [(k, f"{prose('aa', 12)} {'bad' if k % 2 else 'good'}{k // 2 % 4000}x", k % 2, "aa") for k in range(24_000)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int, lang string")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    right = toxicity.score_toxicity(table, model).where("(toxicity >= 0.3) = (toxic = 1)").count()
+    assert right >= 23_500
 
 
 def test_attention_gradients():
