@@ -9,9 +9,11 @@ from tillcast.session import OUTPUT_DIR_OPTION, output_root
 
 
 def session(master: str, checkpoints: str | None = None, **conf: str) -> SimpleNamespace:
-    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"} | conf
+    started = os.getcwd()
+    settings = {"spark.sql.warehouse.dir": f"file:{started}/spark-warehouse"} | conf
+    jvm = SimpleNamespace(java=SimpleNamespace(lang=SimpleNamespace(System=SimpleNamespace(getProperty={"user.dir": started}.get))))
     return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)),
-                           sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoints))
+                           sparkContext=SimpleNamespace(master=master, _jvm=jvm, getCheckpointDir=lambda: checkpoints))
 
 
 def test_a_cluster_needs_a_shared_folder():
@@ -27,3 +29,12 @@ def test_the_checkpoint_folder_stands_in_for_a_warehouse_that_is_not_shared():
     # Set in the running session: each session has its own folder below, but later ones must find the same models.
     assert output_root(session("yarn", checkpoints="hdfs:///kept/5f0c")) == "hdfs:///kept/tillcast-output"
     assert output_root(session("yarn", **{"spark.checkpoint.dir": "hdfs:///kept", OUTPUT_DIR_OPTION: "hdfs:///out"})) == "hdfs:///out"
+
+
+def test_executors_of_their_own_write_to_the_checkpoint_folder(monkeypatch, tmp_path):
+    assert output_root(session("local-cluster[3,4,10240]", **{"spark.checkpoint.dir": "file:///kept"})) == "file:///kept/tillcast-output"
+    assert output_root(session("local-cluster[3,4,10240]")).endswith("/spark-warehouse")
+    assert output_root(session("local[4]", **{"spark.checkpoint.dir": "file:///kept"})).endswith("/spark-warehouse")
+    started = session("yarn", **{"spark.checkpoint.dir": "hdfs:///kept"})
+    monkeypatch.chdir(tmp_path)
+    assert output_root(started) == "hdfs:///kept/tillcast-output"
