@@ -107,3 +107,14 @@ def test_clustering_warns_at_its_limit(spark):
     features = spark.createDataFrame(rows, "customer string, " + ", ".join(f"{m} double" for m in MEASURES))
     with pytest.warns(UserWarning, match="limit of 1 iterations"):
         customer_models.cluster_customers(features, 4, restarts=1, max_iterations=1)
+
+
+def test_kmeans_keeps_its_own_vectors(spark, monkeypatch):
+    features = spark.createDataFrame([(str(k), *[float(k % (3 + i)) for i in range(3)]) for k in range(60)],
+                                     "customer string, recency double, frequency double, monetary double")
+    fit, cached = customer_models.KMeans.fit, []
+    monkeypatch.setattr(customer_models.KMeans, "fit", lambda self, data: cached.append(data.storageLevel.useMemory) or fit(self, data))
+    assigned, _ = customer_models.cluster_customers(features, 3, ("recency", "frequency", "monetary"), restarts=2)
+    # Given cached rows, it would decode them again in every iteration.
+    assert cached == [False, False]
+    assert assigned.count() == 60
