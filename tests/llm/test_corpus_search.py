@@ -131,3 +131,13 @@ def test_all_near_copies_of_lines_go(spark):
             group = [new if g == old else g for g in group]
     docs = spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id int, text string")
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).collect()} == set(group)
+
+
+def test_lines_are_filed_once_under_each_short_hash(spark):
+    again = prose(6) * 4
+    lines = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate([again, [*again[:-1], "other"], prose(24)])], "line bigint, text string")
+    distinct = lines.select("line", line_dedup._two_bytes_each(line_dedup._normal_words(lines.text)).alias("codes"))
+    filed = [(r.line, r.run) for r in line_dedup.rare_runs(distinct, 4, 0.85).collect()]
+    assert {line for line, _ in filed} == {0, 1}
+    assert len(set(filed)) == len(filed)
+    assert all(0 <= run < 1 << line_dedup.RUN_BITS for _, run in filed)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillcast.session import OUTPUT_DIR_OPTION, output_root
+from tillcast.session import OUTPUT_DIR_OPTION, output_root, shuffles_dropped
 
 
 def session(master: str, checkpoints: str | None = None, **conf: str) -> SimpleNamespace:
@@ -38,3 +38,12 @@ def test_executors_of_their_own_write_to_the_checkpoint_folder(monkeypatch, tmp_
     started = session("yarn", **{"spark.checkpoint.dir": "hdfs:///kept"})
     monkeypatch.chdir(tmp_path)
     assert output_root(started) == "hdfs:///kept/tillcast-output"
+
+
+def test_shuffles_are_dropped_within_the_block_only(spark):
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option, None)
+    with pytest.raises(ValueError), shuffles_dropped(spark):
+        assert spark.conf.get(option) == "true"
+        raise ValueError
+    assert spark.conf.get(option, None) == before

@@ -14,10 +14,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillcast.llm.components import connected_components
-from tillcast.session import cut_lineage
+from tillcast.session import cut_lineage, shuffles_dropped
 
 #: Numbers of 64 bits in the filter that keeps most unshared runs from being shuffled.
 FILTER_SLOTS = 1 << 20
+#: Bits kept of a run's hash. Every run is shuffled once, so each byte counts; a chance match only adds a pair to compare.
+RUN_BITS = 40
 
 
 def _normal_words(line: Column) -> Column:
@@ -33,7 +35,7 @@ def _two_bytes_each(words: Column) -> Column:
 
 def _edits(n_words: str, similarity: float) -> str:
     """SQL for the number of edits by which a line may differ from another one that is no longer."""
-    return f"cast({n_words} * {1 - similarity} + 1e-9 as int)"
+    return f"cast({n_words} * {1 - similarity}D + 1e-9D as int)"
 
 
 def run_length(min_words: int, similarity: float) -> int:
@@ -68,14 +70,16 @@ def rare_runs(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
     """
     spark = distinct.sparkSession
     n = (F.octet_length("codes") / 2).cast("int")
-    runs = F.array_distinct(F.transform(F.sequence(F.lit(0), n - length), lambda i: F.xxhash64(
-        F.substring(F.col("codes"), i * 2 + 1, F.lit(2 * length)))))
-    listed = distinct.where("codes is not null").select("line", n.alias("n"), runs.alias("runs")).select(
-        "line", "n", F.size("runs").alias("n_runs"), F.explode("runs").alias("run"))
-    shared = cut_lineage(listed.groupBy("run").agg(F.count("*").alias("times")).where("times > 1"), spark)
+    run = F.shiftrightunsigned(F.xxhash64(F.substring(F.col("codes"), F.col("at") * 2 + 1, F.lit(2 * length))), 64 - RUN_BITS)
     # Runs that a line may have for itself, whatever the length of the other line.
-    lost = F.expr(f"array_max(transform(sequence(n, cast(n / {similarity} as int) + 1), "
+    lost = F.expr(f"array_max(transform(sequence(n, cast(n / {similarity}D as int) + 1), "
                   f"m -> {length} * {_edits('m', similarity)} - (m - n)))")
+    # Worked out before the runs become rows, so once a line.
+    listed = (distinct.where("codes is not null").select("line", "codes", n.alias("n"))
+              .select("line", "codes", "n", (lost + length - F.col("n")).alias("spare"))
+              .select("line", "codes", "n", "spare", F.explode(F.sequence(F.lit(0), F.col("n") - length)).alias("at"))
+              .select("line", "n", "spare", run.alias("run")))
+    shared = cut_lineage(listed.groupBy("run").agg(F.count("*").alias("times")).where("times > 1"), spark)
     of_line = W.partitionBy("line")
     # A filter of bounded size: among very many shared runs it spares less, and the join decides in any case.
     slot = F.shiftrightunsigned("run", 6).bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")
@@ -83,9 +87,9 @@ def rare_runs(distinct: DataFrame, length: int, similarity: float) -> DataFrame:
     bits = shared.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
     likely = listed.withColumn("slot", slot).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(bit) != 0)
     placed = likely.join(shared, "run").select(
-        "line", "n", "n_runs", "run", F.count("*").over(of_line).alias("n_shared"),
+        "line", "n", "spare", "run", F.count("*").over(of_line).alias("n_shared"),
         F.row_number().over(of_line.orderBy("times", "run")).alias("place"))
-    return placed.where(F.col("place") + F.col("n_runs") - F.col("n_shared") <= lost + 1).select("line", "n", "run")
+    return placed.where(F.col("place") - F.col("n_shared") <= F.col("spare")).select("line", "n", "run").distinct()
 
 
 def _of_like_length(n: str, other_n: str, similarity: float) -> Column:
@@ -129,23 +133,9 @@ def _verified(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataF
     return compared.where(F.expr(f"levenshtein(left, right, {allowed}) >= 0")).select(*pairs.columns)
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8,
-                        similarity: float = 0.85, drop_emptied: bool = True) -> DataFrame:
-    """``docs`` with each repeated line kept only where it comes first, in the order of ids and places.
-
-    Lines are compared by their words, without case, ASCII punctuation and digits;
-    those that differ by edits of at most ``1 - similarity`` of their words
-    count as repeated too, as do chains of them. Lines under ``min_words`` words
-    count as repeated only if they are equal but for case and outer white space;
-    lines without words are left alone. A document that loses all its words this way is dropped unless
-    ``drop_emptied`` is false. Texts that are null, empty or without repeated lines stay as they
-    are, and so do all other columns, whatever their names. Rows that agree in
-    id and text count as one place and keep the same lines.
-    """
-    spark = docs.sparkSession
-    id_, text = F.col(id_col), F.col(text_col)
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(id_, text).alias("row"))
-    rows = docs.select(id_.alias("id"), text.alias("text"), F.xxhash64(id_, text).alias("row"))
+def _repeated(rows: DataFrame, min_words: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """All lines of ``rows`` (id, row, text), and (line, kept): the place that stays of each repeated one."""
+    spark = rows.sparkSession
     lines = cut_lineage(_lines(rows, min_words), spark)
     distinct = cut_lineage(lines.groupBy("line").agg(
         F.min(F.struct("id", "row", "pos", "codes")).alias("first"), F.count("*").alias("times")).select(
@@ -165,7 +155,27 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     grouped = strung.join(joined, F.col("group") == F.col("node"), "left").select(
         "line", "first", "times", F.coalesce("component", "group").alias("group"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("all")).where("all > 1")
-    repeated = grouped.join(kept, "group").select("line", "kept")
+    return lines, grouped.join(kept, "group").select("line", "kept")
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8,
+                        similarity: float = 0.85, drop_emptied: bool = True) -> DataFrame:
+    """``docs`` with each repeated line kept only where it comes first, in the order of ids and places.
+
+    Lines are compared by their words, without case, ASCII punctuation and digits;
+    those that differ by edits of at most ``1 - similarity`` of their words
+    count as repeated too, as do chains of them. Lines under ``min_words`` words
+    count as repeated only if they are equal but for case and outer white space;
+    lines without words are left alone. A document that loses all its words this way is dropped unless
+    ``drop_emptied`` is false. Texts that are null, empty or without repeated lines stay as they
+    are, and so do all other columns, whatever their names. Rows that agree in
+    id and text count as one place and keep the same lines.
+    """
+    id_, text = F.col(id_col), F.col(text_col)
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(id_, text).alias("row"))
+    rows = docs.select(id_.alias("id"), text.alias("text"), F.xxhash64(id_, text).alias("row"))
+    with shuffles_dropped(docs.sparkSession):
+        lines, repeated = _repeated(rows, min_words, similarity)
     gone = (lines.join(repeated, "line").where(F.struct("id", "row", "pos") != F.col("kept"))
             .groupBy("row").agg(F.collect_set("pos").alias("gone")))
 
